@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, FY, OB
-from fundflow.operators import audit, awards, ledger, profile, reports
+from fundflow.operators import approx, audit, awards, entities, ledger, profile, reports
 from fundflow.plans import ingest
 from fundflow.sources import extracts
 from fundflow.sources import storage
 from fundflow.sources.storage import export_report_json, new_table_dir, replace_year_partitions
+from fundflow.streaming import ingest as streaming_ingest
+from fundflow.streaming.deliveries import run_available, stream_table
+from fundflow.streaming.reports import StreamingReports
 from fundflow.sources.tables import (
     TRANSACTIONS,
     broadcast_if_small,
@@ -28,7 +31,6 @@ from fundflow.sources.tables import (
     current_summaries,
     dedupe_stored_copies,
     read_table,
-    rows_of_newest,
 )
 
 AS_OF = awards.DEFAULT_AS_OF
@@ -516,3 +518,50 @@ def export_report_json_job(spark: SparkSession, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Approximate summaries and entities
+# ---------------------------------------------------------------------------
+
+def approx_unique_awards_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approx.unique_awards_by_state(_current(spark, root, load_order=False))
+
+
+def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    return approx.heavy_recipients(_current(spark, root, load_order=False), share)
+
+
+def recipient_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return entities.recipient_name_clusters(_current(spark, root, load_order=False))
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+def _streaming_reports(spark: SparkSession, root: str, product: str) -> StreamingReports:
+    state_dir = new_table_dir(spark, "streaming_reports")
+    handler = StreamingReports(spark, state_dir, read_table(spark, root, "deliveries"), (product,))
+    run_available(stream_table(spark, root, "award_actions"), state_dir, handler.on_batch)
+    return handler
+
+
+def streaming_monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    return _streaming_reports(spark, root, "series").series()
+
+
+def streaming_summary_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _streaming_reports(spark, root, "totals").summary()
+
+
+def streaming_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _streaming_reports(spark, root, "ledger").ledger()
+
+
+def ingest_incremental_extracts(spark: SparkSession, root: str) -> DataFrame:
+    state_dir = new_table_dir(spark, "extract_stream")
+    table = new_table_dir(spark, "extract_yearly")
+    return streaming_ingest.ingest_incremental_extracts(
+        spark, root, read_table(spark, root, "deliveries"), state_dir, table
+    )

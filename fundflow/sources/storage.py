@@ -38,7 +38,7 @@ def _markers_path(table: str) -> str:
     return table.rstrip("/") + "__deliveries"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,12 +48,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stored_deliveries(spark: SparkSession, table: str) -> DataFrame | None:
     """The delivery stored for each (fiscal year, request) of a yearly table, or None before the first write."""
     path = _markers_path(table)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     return spark.read.parquet(path)
 
 
-def replace_year_partitions(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+def replace_year_partitions(
+    spark: SparkSession, rows: DataFrame, table: str, key: list[str] | None = None
+) -> DataFrame:
     """Store rows as the (fiscal_year, extract_request) partitions of their delivery.
 
     ``rows`` carry ``fiscal_year, extract_request, delivery_id, received_at``.
@@ -63,6 +65,10 @@ def replace_year_partitions(spark: SparkSession, rows: DataFrame, table: str) ->
     other request and year stays untouched. Writing the same delivery again
     rewrites identical content, so replays are idempotent. Returns the
     deliveries that were written.
+
+    With ``key``, rows already stored for the same delivery are kept and
+    merged with the incoming ones (one row per key), so a delivery whose
+    files arrive in several batches is stored whole.
     """
     incoming = rows.select(*PARTITION_COLUMNS, "delivery_id", "received_at").distinct()
     newest = incoming.groupBy(*PARTITION_COLUMNS).agg(
@@ -80,6 +86,9 @@ def replace_year_partitions(spark: SparkSession, rows: DataFrame, table: str) ->
     # One row per request and year: at most the number of yearly partitions.
     winners = newest.checkpoint()
     data = rows.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
+    if key is not None and stored is not None:
+        same = spark.read.parquet(table).join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
+        data = data.unionByName(same.select(*data.columns)).dropDuplicates(key).checkpoint()
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
