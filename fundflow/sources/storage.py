@@ -54,7 +54,11 @@ def stored_deliveries(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def replace_year_partitions(
-    spark: SparkSession, rows: DataFrame, table: str, key: list[str] | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    key: list[str] | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Store rows as the (fiscal_year, extract_request) partitions of their delivery.
 
@@ -69,8 +73,15 @@ def replace_year_partitions(
     With ``key``, rows already stored for the same delivery are kept and
     merged with the incoming ones (one row per key), so a delivery whose
     files arrive in several batches is stored whole.
+
+    ``arrivals`` lists the arriving deliveries (``fiscal_year, extract_request,
+    delivery_id, received_at``) when some of them may bring no rows; such a
+    delivery still supersedes the stored one, whose rows then stop being read
+    (see ``current_partition_rows``).
     """
-    incoming = rows.select(*PARTITION_COLUMNS, "delivery_id", "received_at").distinct()
+    if arrivals is None:
+        arrivals = rows
+    incoming = arrivals.select(*PARTITION_COLUMNS, "delivery_id", "received_at").distinct()
     newest = incoming.groupBy(*PARTITION_COLUMNS).agg(
         F.max(F.struct("received_at", "delivery_id")).alias("_d")
     ).select(*PARTITION_COLUMNS, "_d.received_at", "_d.delivery_id")
@@ -104,6 +115,14 @@ def replace_year_partitions(
     return winners
 
 
+def current_partition_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a yearly table that belong to the delivery stored for their request and year."""
+    markers = stored_deliveries(spark, table)
+    if markers is None or not exists(spark, table):
+        raise RuntimeError(f"no yearly data stored in {table}")
+    return spark.read.parquet(table).join(F.broadcast(markers.select("delivery_id")), "delivery_id", "left_semi")
+
+
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Replace NaN and infinities in floating columns by null, so JSON stays typed."""
     out = []
