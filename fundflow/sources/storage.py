@@ -97,8 +97,10 @@ def replace_year_partitions(
     # One row per request and year: at most the number of yearly partitions.
     winners = newest.checkpoint()
     data = rows.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
-    if key is not None and stored is not None:
-        same = spark.read.parquet(table).join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
+    if key is not None and stored is not None and exists(spark, table):
+        # Read with the incoming schema: an earlier batch may have stored no rows yet.
+        same = spark.read.schema(data.schema).parquet(table)
+        same = same.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
         data = data.unionByName(same.select(*data.columns)).dropDuplicates(key).checkpoint()
     (
         data.write.mode("overwrite")
