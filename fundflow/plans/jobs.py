@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, FY, OB
-from fundflow.operators import approx, audit, awards, entities, ledger, profile, reports
+from fundflow.operators import approx, audit, awards, entities, ledger, models, profile, reports
 from fundflow.plans import ingest
 from fundflow.sources import extracts
 from fundflow.sources import storage
@@ -565,3 +565,25 @@ def ingest_incremental_extracts(spark: SparkSession, root: str) -> DataFrame:
     return streaming_ingest.ingest_incremental_extracts(
         spark, root, read_table(spark, root, "deliveries"), state_dir, table
     )
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+def deobligation_risk_model(
+    spark: SparkSession, root: str, last_training_cohort: int = 2021, first_scored_cohort: int = 2023
+) -> DataFrame:
+    """Train on cohorts up to ``last_training_cohort``; score awards of cohorts from ``first_scored_cohort``."""
+    return models.deobligation_risk(_current(spark, root), last_training_cohort, first_scored_cohort)
+
+
+def outlay_rate_forecast(
+    spark: SparkSession,
+    root: str,
+    as_of: str = AS_OF,
+    last_training_cohort: int = 2021,
+    first_scored_cohort: int = 2022,
+) -> DataFrame:
+    """Chain-ladder payout curves from older cohorts, applied to active awards of recent cohorts."""
+    return models.outlay_forecast(_current(spark, root), as_of, last_training_cohort, first_scored_cohort)
