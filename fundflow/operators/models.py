@@ -23,6 +23,8 @@ from fundflow.operators.awards import COHORT
 
 CATEGORIES = ["award_type_code", "cfda_number", "recipient_state_code", "awarding_sub_agency_name"]
 NUMERIC = ["log_initial_obligation", "first_year_actions", "period_days", "first_month"]
+# Transaction columns the feature builder reads.
+FEATURE_COLUMNS = [AWARD, FY, OB, ACTION_DATE, "period_of_performance_start_date", END, *CATEGORIES]
 
 
 def award_features(rows: DataFrame) -> DataFrame:

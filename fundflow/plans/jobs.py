@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundflow.functions.exprs import ACTION_DATE, AWARD, FY, OB
+from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, OB, OL
 from fundflow.operators import approx, audit, awards, entities, ledger, models, profile, reports
 from fundflow.plans import ingest
 from fundflow.sources import extracts
@@ -36,8 +36,17 @@ from fundflow.sources.tables import (
 AS_OF = awards.DEFAULT_AS_OF
 
 
-def _current(spark: SparkSession, root: str, load_order: bool = True) -> DataFrame:
-    return current_actions(spark, root, load_order=load_order)
+def _current(spark: SparkSession, root: str, columns: list[str], load_order: bool = True) -> DataFrame:
+    """Current rows with only the columns a job reads (plus the row key)."""
+    return current_actions(spark, root, columns=columns, load_order=load_order)
+
+
+STATE, NAME, CITY, CFDA, UEI = "recipient_state_code", "recipient_name", "recipient_city_name", "cfda_number", "recipient_uei"
+SUB_AGENCY = "awarding_sub_agency_name"
+# Columns read by each family of jobs.
+LIFECYCLE_COLS = [AWARD, FY, OB, OL, END, ACTION_DATE]
+REPORT_COLS = [AWARD, FY, OB, OL, ACTION_DATE]
+LEDGER_COLS = [AWARD, NAME, CITY, STATE, SUB_AGENCY, OB, OL, FY, ACTION_DATE]
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -49,48 +58,48 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def award_first_obligation(spark: SparkSession, root: str) -> DataFrame:
-    return awards.award_first_obligation(_current(spark, root, load_order=False))
+    return awards.award_first_obligation(_current(spark, root, [AWARD, OB, FY, ACTION_DATE], load_order=False))
 
 
 def award_status(spark: SparkSession, root: str) -> DataFrame:
-    return awards.award_status(_current(spark, root))
+    return awards.award_status(_current(spark, root, LIFECYCLE_COLS))
 
 
 def award_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return awards.award_lifecycle(_current(spark, root), "last")
+    return awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last")
 
 
 def award_lifecycle_max(spark: SparkSession, root: str) -> DataFrame:
-    return awards.award_lifecycle(_current(spark, root), "max").drop("first_obligation_date")
+    return awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "max").drop("first_obligation_date")
 
 
 def cohort_outlay_status(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return awards.cohort_outlay_status(awards.award_lifecycle(_current(spark, root), "last"), as_of)
+    return awards.cohort_outlay_status(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last"), as_of)
 
 
 def money_expiration(spark: SparkSession, root: str) -> DataFrame:
-    return awards.money_expiration(awards.award_lifecycle(_current(spark, root), "max"))
+    return awards.money_expiration(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "max"))
 
 
 def cohort_outlay_status_by_program(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    lc = awards.award_lifecycle(_current(spark, root), "last", with_program=True)
+    lc = awards.award_lifecycle(_current(spark, root, [*LIFECYCLE_COLS, CFDA]), "last", with_program=True)
     return awards.cohort_outlay_status_by_program(lc, as_of)
 
 
 def cohort_status_history(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2025) -> DataFrame:
-    return awards.cohort_status_history(_current(spark, root), first_year, last_year)
+    return awards.cohort_status_history(_current(spark, root, [AWARD, FY, OB, OL, END]), first_year, last_year)
 
 
 def liquidation_exposure(spark: SparkSession, root: str, as_of: str = AS_OF, years: int = 5) -> DataFrame:
-    return awards.liquidation_exposure(awards.award_lifecycle(_current(spark, root), "max"), as_of, years)
+    return awards.liquidation_exposure(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "max"), as_of, years)
 
 
 def award_running_balance(spark: SparkSession, root: str) -> DataFrame:
-    return awards.award_running_balance(_current(spark, root))
+    return awards.award_running_balance(_current(spark, root, [AWARD, ACTION_DATE, OB]))
 
 
 def approx_award_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return awards.award_size_quantiles(awards.award_lifecycle(_current(spark, root), "last"))
+    return awards.award_size_quantiles(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last"))
 
 
 # ---------------------------------------------------------------------------
@@ -98,84 +107,84 @@ def approx_award_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def summary_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.summary_totals(_current(spark, root, load_order=False))
+    return reports.summary_totals(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_series(_current(spark, root, load_order=False))
+    return reports.monthly_series(_current(spark, root, [AWARD, OB, OL, ACTION_DATE], load_order=False))
 
 
 def state_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.state_summary(_current(spark, root, load_order=False))
+    return reports.state_summary(_current(spark, root, [STATE, AWARD, OB, OL], load_order=False))
 
 
 def recipient_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recipient_summary(_current(spark, root))
+    return reports.recipient_summary(_current(spark, root, [NAME, STATE, AWARD, OB, OL]))
 
 
 def top_recipients(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return reports.top_recipients(_current(spark, root), k)
+    return reports.top_recipients(_current(spark, root, [NAME, STATE, AWARD, OB, OL]), k)
 
 
 def year_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.year_comparison(_current(spark, root, load_order=False))
+    return reports.year_comparison(_current(spark, root, [FY, AWARD, OB, OL], load_order=False))
 
 
 def deobligation_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.deobligation_by_year(_current(spark, root, load_order=False))
+    return reports.deobligation_by_year(_current(spark, root, [FY, AWARD, OB], load_order=False))
 
 
 def deobligation_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.deobligation_by_month(_current(spark, root, load_order=False))
+    return reports.deobligation_by_month(_current(spark, root, [FY, AWARD, OB, ACTION_DATE], load_order=False))
 
 
 def fiscal_month_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fiscal_month_totals(_current(spark, root, load_order=False))
+    return reports.fiscal_month_totals(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def cumulative_by_fiscal_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cumulative_by_fiscal_month(_current(spark, root, load_order=False))
+    return reports.cumulative_by_fiscal_month(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def outlay_progression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.outlay_progression(_current(spark, root, load_order=False))
+    return reports.outlay_progression(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def transaction_listing(spark: SparkSession, root: str) -> DataFrame:
-    return reports.transaction_listing(_current(spark, root))
+    return reports.transaction_listing(_current(spark, root, reports.LISTING_COLUMNS))
 
 
 def classify_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.classify_transactions(_current(spark, root, load_order=False)).select(
+    return reports.classify_transactions(_current(spark, root, [OB], load_order=False)).select(
         "delivery_id", "row_seq", "transaction_type"
     )
 
 
 def fiscal_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fiscal_calendar(_current(spark, root, load_order=False)).select(
+    return reports.fiscal_calendar(_current(spark, root, [ACTION_DATE], load_order=False)).select(
         "delivery_id", "row_seq", "month", "calendar_year", "fiscal_month_num", "fiscal_month_name"
     )
 
 
 def tag_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
-    return audit.tag_fiscal_year(_current(spark, root, load_order=False)).select(
+    return audit.tag_fiscal_year(_current(spark, root, [FY, ACTION_DATE], load_order=False)).select(
         "delivery_id", "row_seq", F.col(FY).cast("int").alias(FY), "date_fiscal_year"
     )
 
 
 def known_award_rows(spark: SparkSession, root: str) -> DataFrame:
-    return audit.known_award_rows(_current(spark, root, load_order=False)).select("delivery_id", "row_seq", AWARD, OB)
+    return audit.known_award_rows(_current(spark, root, [AWARD, OB], load_order=False)).select("delivery_id", "row_seq", AWARD, OB)
 
 
 def filter_program(spark: SparkSession, root: str, code: str = "10.868") -> DataFrame:
-    return audit.filter_program(_current(spark, root, load_order=False), code).select(
+    return audit.filter_program(_current(spark, root, [AWARD, CFDA, OB], load_order=False), code).select(
         "delivery_id", "row_seq", AWARD, "cfda_number", OB
     )
 
 
 def filter_extract(spark: SparkSession, root: str) -> DataFrame:
     rows = audit.filter_extract(
-        _current(spark, root, load_order=False),
+        _current(spark, root, [AWARD, ACTION_DATE, CFDA, "award_type_code", OB, "awarding_agency_name"], load_order=False),
         agency="Department of Agriculture",
         programs=["10.868"],
         award_types=[f"{i:02d}" for i in range(2, 12)],
@@ -186,7 +195,7 @@ def filter_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_action_report(spark: SparkSession, root: str) -> DataFrame:
-    return audit.late_action_report(_current(spark, root, load_order=False))
+    return audit.late_action_report(_current(spark, root, [FY, ACTION_DATE, OB], load_order=False))
 
 
 # ---------------------------------------------------------------------------
@@ -194,7 +203,7 @@ def late_action_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.award_ledger(_current(spark, root))
+    return ledger.award_ledger(_current(spark, root, LEDGER_COLS))
 
 
 def store_ledger(spark: SparkSession, ledger_df: DataFrame) -> DataFrame:
@@ -209,7 +218,7 @@ def award_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def awards_per_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.awards_per_fiscal_year(_current(spark, root, load_order=False))
+    return ledger.awards_per_fiscal_year(_current(spark, root, [FY, AWARD], load_order=False))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -286,35 +295,35 @@ def award_lookup_page(
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     columns = len(read_table(spark, root, "award_actions").columns)
-    return profile.dataset_profile(_current(spark, root, load_order=False), columns)
+    return profile.dataset_profile(_current(spark, root, [OB, AWARD, ACTION_DATE], load_order=False), columns)
 
 
 def year_totals(spark: SparkSession, root: str) -> DataFrame:
-    return profile.year_totals(_current(spark, root, load_order=False))
+    return profile.year_totals(_current(spark, root, [FY, OB], load_order=False))
 
 
 def year_outlay_rates(spark: SparkSession, root: str) -> DataFrame:
-    return profile.year_outlay_rates(_current(spark, root, load_order=False))
+    return profile.year_outlay_rates(_current(spark, root, [FY, OB, OL], load_order=False))
 
 
 def extract_load_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profile.extract_load_profile(_current(spark, root, load_order=False))
+    return profile.extract_load_profile(_current(spark, root, [FY, OB, OL], load_order=False))
 
 
 def load_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
-    return profile.load_yearly_tables(_current(spark, root, load_order=False))
+    return profile.load_yearly_tables(_current(spark, root, [FY], load_order=False))
 
 
 def top_recipients_profile(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return profile.top_recipients_profile(_current(spark, root, load_order=False), k)
+    return profile.top_recipients_profile(_current(spark, root, [NAME, OB], load_order=False), k)
 
 
 def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return profile.top_states(_current(spark, root, load_order=False), k)
+    return profile.top_states(_current(spark, root, [STATE, OB], load_order=False), k)
 
 
 def top_program_codes(spark: SparkSession, root: str, k: int = 20, contains: str = "10.") -> DataFrame:
-    return profile.top_program_codes(_current(spark, root, load_order=False), k, contains)
+    return profile.top_program_codes(_current(spark, root, [CFDA], load_order=False), k, contains)
 
 
 # ---------------------------------------------------------------------------
@@ -335,7 +344,7 @@ CURRENT_ROW_COLUMNS = [
 
 def current_delivery_rows(spark: SparkSession, root: str) -> DataFrame:
     """Resolve re-deliveries and store the result as the yearly table, partitioned by fiscal year."""
-    rows = _current(spark, root, load_order=False)
+    rows = _current(spark, root, CURRENT_ROW_COLUMNS, load_order=False)
     path = new_table_dir(spark, "current_delivery_rows")
     rows.write.mode("overwrite").partitionBy(FY).parquet(path)
     stored = spark.read.parquet(path).withColumn(FY, F.col(FY).cast("int"))
@@ -355,7 +364,7 @@ def delivery_turnaround(spark: SparkSession, root: str) -> DataFrame:
 
 
 def award_summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    return audit.award_summary_reconcile(_current(spark, root, load_order=False), current_summaries(spark, root))
+    return audit.award_summary_reconcile(_current(spark, root, [AWARD, FY, OB], load_order=False), current_summaries(spark, root, [AWARD, FY, "total_obligated_amount"]))
 
 
 def write_year_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +382,11 @@ def write_year_partition(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_award_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Award summaries in the transaction shape, stored partitioned by fiscal year."""
-    s = current_summaries(spark, root)
+    s = current_summaries(
+        spark,
+        root,
+        [FY, AWARD, "total_obligated_amount", OL, END, NAME, STATE, CFDA],
+    )
     shaped = s.select(
         "delivery_id",
         "row_seq",
@@ -458,7 +471,7 @@ LISTING_SCHEMA = T.StructType(
 
 def read_report_json(spark: SparkSession, root: str) -> DataFrame:
     """Write the transaction listing as JSON and read it back with a declared schema."""
-    rows = _current(spark, root, load_order=False)
+    rows = _current(spark, root, [AWARD, NAME, ACTION_DATE, OB, FY], load_order=False)
     listing = rows.select(
         AWARD,
         "recipient_name",
@@ -473,7 +486,7 @@ def read_report_json(spark: SparkSession, root: str) -> DataFrame:
 
 def report_sections(spark: SparkSession, root: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
     """Every dashboard section as a lazy DataFrame over one set of current rows."""
-    cur = _current(spark, root)
+    cur = _current(spark, root, list(dict.fromkeys([*LIFECYCLE_COLS, *reports.LISTING_COLUMNS, NAME, STATE])))
     life_last = awards.award_lifecycle(cur, "last")
     life_max = awards.award_lifecycle(cur, "max")
     return {
@@ -525,15 +538,15 @@ def export_report_json_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def approx_unique_awards_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return approx.unique_awards_by_state(_current(spark, root, load_order=False))
+    return approx.unique_awards_by_state(_current(spark, root, [STATE, AWARD], load_order=False))
 
 
 def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    return approx.heavy_recipients(_current(spark, root, load_order=False), share)
+    return approx.heavy_recipients(_current(spark, root, [UEI], load_order=False), share)
 
 
 def recipient_name_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return entities.recipient_name_clusters(_current(spark, root, load_order=False))
+    return entities.recipient_name_clusters(_current(spark, root, [UEI, NAME], load_order=False))
 
 
 # ---------------------------------------------------------------------------
@@ -575,7 +588,7 @@ def deobligation_risk_model(
     spark: SparkSession, root: str, last_training_cohort: int = 2021, first_scored_cohort: int = 2023
 ) -> DataFrame:
     """Train on cohorts up to ``last_training_cohort``; score awards of cohorts from ``first_scored_cohort``."""
-    return models.deobligation_risk(_current(spark, root), last_training_cohort, first_scored_cohort)
+    return models.deobligation_risk(_current(spark, root, models.FEATURE_COLUMNS), last_training_cohort, first_scored_cohort)
 
 
 def outlay_rate_forecast(
@@ -586,4 +599,4 @@ def outlay_rate_forecast(
     first_scored_cohort: int = 2022,
 ) -> DataFrame:
     """Chain-ladder payout curves from older cohorts, applied to active awards of recent cohorts."""
-    return models.outlay_forecast(_current(spark, root), as_of, last_training_cohort, first_scored_cohort)
+    return models.outlay_forecast(_current(spark, root, [AWARD, FY, OB, OL, END]), as_of, last_training_cohort, first_scored_cohort)

@@ -66,13 +66,20 @@ def rows_of_newest(rows: DataFrame, deliveries: DataFrame, download_type: str |
     return rows.join(newest, "delivery_id", "left_semi")
 
 
-def dedupe_stored_copies(rows: DataFrame) -> DataFrame:
+def dedupe_stored_copies(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(delivery_id, row_seq)``; rows sharing that key are identical copies.
 
-    The shuffle is keyed on a near-unique key, so a hot award or recipient
-    cannot skew it, and Catalyst prunes it to the columns a query reads.
+    With ``columns`` only those columns (plus the key) are kept and copies are
+    removed with a keys-only hash aggregation (``distinct``), which stays in
+    hash aggregation whatever the column types and is partially applied before
+    the shuffle. Without it every column is kept (``dropDuplicates`` on the
+    key). Either way the shuffle is keyed on a near-unique key, so a hot
+    award or recipient cannot skew it.
     """
-    return rows.dropDuplicates(["delivery_id", "row_seq"])
+    if columns is None:
+        return rows.dropDuplicates(["delivery_id", "row_seq"])
+    keep = list(dict.fromkeys(["delivery_id", "row_seq", *columns]))
+    return rows.select(*keep).distinct()
 
 
 def with_load_order(rows: DataFrame, max_files: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -97,21 +104,26 @@ def with_load_order(rows: DataFrame, max_files: int = BROADCAST_MAX_ROWS) -> Dat
     return rows.join(F.broadcast(ranked), [FY, "source_file"], "inner").withColumn(LOAD_ORD, key).drop("_file_rank")
 
 
-def current_actions(spark: SparkSession, root: str, load_order: bool = True) -> DataFrame:
+def current_actions(
+    spark: SparkSession, root: str, columns: list[str] | None = None, load_order: bool = True
+) -> DataFrame:
     """Current transaction rows: newest delivery per request and year, stored copies once.
 
-    With ``load_order`` the rows carry ``load_ord`` (see ``with_load_order``).
+    ``columns`` names the columns a job reads (all when None); with
+    ``load_order`` the rows also carry ``load_ord`` (see ``with_load_order``).
     """
     actions = read_table(spark, root, "award_actions")
     deliveries = read_table(spark, root, "deliveries")
     rows = rows_of_newest(actions, deliveries, TRANSACTIONS)
     if load_order:
         rows = with_load_order(rows)
-    return dedupe_stored_copies(rows)
+        if columns is not None:
+            columns = [*columns, LOAD_ORD]
+    return dedupe_stored_copies(rows, columns)
 
 
-def current_summaries(spark: SparkSession, root: str) -> DataFrame:
+def current_summaries(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Award-summary rows of the newest finished ``prime_awards`` delivery, stored copies once."""
     summaries = read_table(spark, root, "award_summaries")
     deliveries = read_table(spark, root, "deliveries")
-    return dedupe_stored_copies(rows_of_newest(summaries, deliveries, AWARDS))
+    return dedupe_stored_copies(rows_of_newest(summaries, deliveries, AWARDS), columns)
