@@ -600,3 +600,9 @@ def outlay_rate_forecast(
 ) -> DataFrame:
     """Chain-ladder payout curves from older cohorts, applied to active awards of recent cohorts."""
     return models.outlay_forecast(_current(spark, root, [AWARD, FY, OB, OL, END]), as_of, last_training_cohort, first_scored_cohort)
+
+
+def recipient_entity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Obligations, awards and transactions per recipient entity (ids linked through normalised names)."""
+    rows = _current(spark, root, [UEI, NAME, AWARD, OB], load_order=False)
+    return entities.recipient_entity_summary(rows, entities.recipient_name_clusters(rows))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.exprs import FY, LOAD_ORD
+from fundflow.functions.exprs import FY, LOAD_ORD, ORDER_KEY
 
 TRANSACTIONS = "prime_transactions"
 AWARDS = "prime_awards"
@@ -56,10 +56,21 @@ def newest_deliveries(deliveries: DataFrame, download_type: str | None = TRANSAC
     if download_type is not None:
         d = d.where(F.col("download_type") == download_type)
     return d.groupBy("extract_request", FY, "download_type").agg(
-        F.max_by("delivery_id", F.struct("received_at", "delivery_id")).alias("delivery_id")
+        F.max_by("delivery_id", arrival_key("received_at", "delivery_id")).alias("delivery_id")
     )
 
 
+def arrival_key(received_at: str, delivery_id: str) -> Column:
+    """One exact number ordering deliveries by arrival time, then by id.
+
+    Microseconds since 1970 (wall clock, no time zone) above 64 bits of id in a
+    ``decimal(38,0)``, so picking the newest delivery stays a hash aggregation.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(received_at))
+    shifted = micros.cast(ORDER_KEY) * F.lit(str(2**64)).cast(ORDER_KEY)
+    return (shifted + F.col(delivery_id).cast(ORDER_KEY)).cast(ORDER_KEY)
+
+
 def rows_of_newest(rows: DataFrame, deliveries: DataFrame, download_type: str | None = TRANSACTIONS) -> DataFrame:
     """Rows whose ``delivery_id`` is a newest delivery (semi join; size-checked broadcast)."""
     newest = broadcast_if_small(newest_deliveries(deliveries, download_type).select("delivery_id"))

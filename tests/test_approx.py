@@ -96,3 +96,28 @@ def test_positions_follow_order_across_partitions(spark):
     ranked = with_position(df, [F.col("k").desc()]).orderBy("position").collect()
     assert [r.position for r in ranked] == list(range(1, 1001))
     assert [r.k for r in ranked] == sorted(range(1000), reverse=True)
+
+
+def test_entity_summary_matches_brute_force(cur):
+    clusters = entities.recipient_name_clusters(cur)
+    cmap = {r.recipient_uei: r.cluster_uei for r in clusters.collect()}
+    expected = {}
+    for r in cur.select("recipient_uei", "award_id_fain", "federal_action_obligation").collect():
+        if r[0] is None:
+            continue
+        e = expected.setdefault(cmap[r[0]], {"ids": set(), "awards": set(), "rows": 0, "net": 0})
+        e["ids"].add(r[0])
+        if r[1] is not None:
+            e["awards"].add(r[1])
+        e["rows"] += 1
+        e["net"] += r[2] or 0
+    got = {r.cluster_uei: r for r in entities.recipient_entity_summary(cur, clusters).collect()}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        g = got[k]
+        assert (g.recipient_ids, g.awards, g.transactions, g.net_obligations) == (
+            len(e["ids"]),
+            len(e["awards"]),
+            e["rows"],
+            e["net"],
+        )
