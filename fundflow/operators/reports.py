@@ -24,7 +24,6 @@ from fundflow.functions.exprs import (
     LOAD_ORD,
     OB,
     OL,
-    first_non_null,
     fiscal_month_num,
     money,
     month_abbrev,
@@ -132,14 +131,29 @@ def state_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def first_state_by_recipient(rows: DataFrame) -> DataFrame:
+    """Each recipient name's first non-null state in load order.
+
+    Rows are first reduced to one row per (name, state) with the smallest load
+    key (a hash aggregation), so picking the state by key only touches that
+    small table instead of forcing a sort-based aggregate over every row.
+    """
+    pairs = (
+        rows.where(F.col("recipient_name").isNotNull() & F.col("recipient_state_code").isNotNull())
+        .groupBy("recipient_name", "recipient_state_code")
+        .agg(F.min(LOAD_ORD).alias("_k"))
+    )
+    return pairs.groupBy("recipient_name").agg(F.min_by("recipient_state_code", "_k").alias("recipient_state_code"))
+
+
 def recipient_summary(rows: DataFrame) -> DataFrame:
     """Per recipient name as written: money, first state in load order, distinct awards, outlays."""
     g = rows.where(F.col("recipient_name").isNotNull()).groupBy("recipient_name").agg(
         *_money_measures(),
-        first_non_null("recipient_state_code", LOAD_ORD).alias("recipient_state_code"),
         F.countDistinct(AWARD).alias("unique_awards"),
         sum0(OL).alias("outlays"),
     )
+    g = g.join(first_state_by_recipient(rows), "recipient_name", "left")
     return g.select(
         "recipient_name",
         *_money_out("obligations", "deobligations", "net_obligations"),

@@ -11,9 +11,18 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 
 @pytest.mark.parametrize("name", reference_names())
 def test_job_matches_reference_sql(spark, sf001, name):
+    check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    check(spark, odd, name)
+
+
+def check(spark, root, name):
     job = getattr(jobs, name)
-    df = job(spark, sf001)
-    con = duck(sf001)
+    df = job(spark, root)
+    con = duck(root)
     cols, expected = duck_rows(con, reference_sql(name))
     assert df.columns == cols
     got = spark_rows(df)
