@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
-from decimal import Decimal
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +213,203 @@ def test_quarantine_lists_bad_dates(spark, bad):
     files = spark.createDataFrame([(9, "q.zip", "q.csv", 0, dt.datetime(2024, 1, 1), content)], FILES_SCHEMA)
     got = {(r.row_seq, r.column_name, r.bad_value) for r in X.quarantine_bad_values(files).collect()}
     assert got == {(1, "action_date", bad), (2, "federal_action_obligation", "x1")}
+
+
+# ---------------------------------------------------------------------------
+# Brute-force versions of the typed jobs over the landed files
+# ---------------------------------------------------------------------------
+
+DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+TS_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+NUM_RE = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+
+
+def py_date(s):
+    if s is None or not DATE_RE.match(s):
+        return None
+    try:
+        return dt.datetime.strptime(s, "%Y-%m-%d").date()
+    except ValueError:
+        return None
+
+
+def py_ts(s):
+    if s is None or not TS_RE.match(s):
+        return None
+    try:
+        return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def py_amount(s):
+    if s is None or not NUM_RE.match(s):
+        return None
+    v = Decimal(s).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return v if abs(v) < Decimal("1e16") else None
+
+
+def py_records(files):
+    """(delivery_id, member_index, row_seq, header, fields) of every CSV member record."""
+    for r in files:
+        if r["member_name"] is not None and not r["member_name"].endswith(".csv"):
+            continue
+        rows = [x for x in csv.reader(io.StringIO(r["content"], newline="")) if x]
+        if not rows:
+            continue
+        header = rows[0]
+        for i, rec in enumerate(rows[1:], start=1):
+            vals = [(rec[j] if j < len(rec) else "") or None for j in range(len(header))]
+            yield r["delivery_id"], r["member_index"], i, header, vals
+
+
+def first_index(header, pred):
+    for j, h in enumerate(header):
+        if pred(h.lower()):
+            return j
+    return None
+
+
+def roles(header):
+    program = first_index(header, lambda h: "cfda" in h or "program_number" in h)
+    ob = header.index("federal_action_obligation") if "federal_action_obligation" in header else first_index(
+        header, lambda h: "obligat" in h
+    )
+    ol = first_index(header, lambda h: "outlay" in h and "total" in h)
+    return program, ob, ol
+
+
+def by_name(header, vals, name):
+    return vals[header.index(name)] if name in header else None
+
+
+@pytest.fixture(scope="module")
+def landed(spark, sf001):
+    files = read_table(spark, sf001, "extract_files")
+    return files, [r.asDict() for r in files.collect()]
+
+
+def test_coerce_dates_brute_force(spark, landed):
+    files, rows = landed
+    expected = {
+        (d, m, i, py_date(by_name(h, v, "action_date")), py_date(by_name(h, v, "period_of_performance_start_date")),
+         py_date(by_name(h, v, "period_of_performance_current_end_date")), py_ts(by_name(h, v, "last_modified_date")))
+        for d, m, i, h, v in py_records(rows)
+    }
+    got = {tuple(r) for r in X.coerce_dates(X.member_records(files)).collect()}
+    assert got == expected
+
+
+def test_coerce_amounts_brute_force(spark, landed):
+    files, rows = landed
+    expected = set()
+    for d, m, i, h, v in py_records(rows):
+        _, ob, ol = roles(h)
+        expected.add((d, m, i, py_amount(v[ob]) if ob is not None else None, py_amount(v[ol]) if ol is not None else None))
+    got = {tuple(r) for r in X.coerce_amounts(X.member_records(files)).collect()}
+    assert got == expected
+
+
+def test_quarantine_brute_force(spark, landed):
+    files, rows = landed
+    expected = set()
+    for d, m, i, h, v in py_records(rows):
+        for name, val in zip(h, v):
+            low = name.lower()
+            if val is None:
+                continue
+            if low.endswith("date"):
+                if py_date(val) is None and py_ts(val) is None:
+                    expected.add((d, m, i, name, val))
+            elif any(k in low for k in ("amount", "obligation", "outlay", "value")) and "date" not in low:
+                if not NUM_RE.match(val):
+                    expected.add((d, m, i, name, val))
+    got = {tuple(r) for r in X.quarantine_bad_values(files).collect()}
+    assert got == expected
+
+
+def test_load_audit_brute_force(spark, landed):
+    files, rows = landed
+    counts = {}
+    for d, m, i, h, v in py_records(rows):
+        program, _, _ = roles(h)
+        kept = program is None or v[program] == "10.868"
+        for key in (d, None):
+            c = counts.setdefault(key, [0, 0])
+            c[0] += 1
+            c[1] += int(kept)
+    got = {r.delivery_id: [r.rows_read, r.rows_kept] for r in X.load_audit(files).collect()}
+    assert got == counts
+
+
+def test_ingest_brute_force(spark, sf001, landed):
+    files, rows = landed
+    deliveries = read_table(spark, sf001, "deliveries")
+    fin = [r.asDict() for r in deliveries.where("status = 'finished'").collect()]
+    newest = {}
+    for r in fin:
+        k = (r["extract_request"], r["fiscal_year"], r["download_type"])
+        if k not in newest or (r["received_at"], r["delivery_id"]) > newest[k][0]:
+            newest[k] = ((r["received_at"], r["delivery_id"]), r)
+    current = {v[1]["delivery_id"]: v[1]["fiscal_year"] for v in newest.values()}
+    expected = set()
+    for d, m, i, h, v in py_records(rows):
+        if d not in current:
+            continue
+        program, ob, ol = roles(h)
+        if program is not None and v[program] != "10.868":
+            continue
+        expected.add(
+            (
+                current[d], d, m, i, by_name(h, v, "award_id_fain"), py_date(by_name(h, v, "action_date")),
+                py_amount(v[ob]) if ob is not None else None, py_amount(v[ol]) if ol is not None else None,
+                py_date(by_name(h, v, "period_of_performance_start_date")),
+                py_date(by_name(h, v, "period_of_performance_current_end_date")),
+                by_name(h, v, "recipient_name"), by_name(h, v, "recipient_state_code"),
+                by_name(h, v, "recipient_city_name"), by_name(h, v, "award_description"),
+                by_name(h, v, "awarding_sub_agency_name"), v[program] if program is not None else None,
+            )
+        )
+    table = new_table_dir(spark, "test_ingest_bf")
+    got = {tuple(r) for r in ingest.ingest_yearly_extracts(spark, files, deliveries, table).collect()}
+    assert got == expected
+
+
+def test_bind_column_roles_brute_force(spark, landed):
+    files, rows = landed
+    expected = set()
+    for r in rows:
+        if r["member_name"] is not None and not r["member_name"].endswith(".csv"):
+            continue
+        recs = [x for x in csv.reader(io.StringIO(r["content"], newline="")) if x]
+        h = recs[0] if recs else []
+        program, ob, ol = roles(h)
+        if ol is None:
+            ol = first_index(h, lambda x: "outlay" in x)
+        def pick(j):
+            return h[j] if j is not None else None
+
+        expected.add((r["delivery_id"], r["member_index"], pick(program), pick(ob), pick(ol),
+                      tuple(x for x in h if "date" in x.lower())))
+    got = {
+        (r.delivery_id, r.member_index, r.program_column, r.obligation_column, r.outlay_column, tuple(r.date_columns))
+        for r in X.bind_column_roles(files).collect()
+    }
+    assert got == expected
+
+
+def test_union_extracts_brute_force(spark, landed):
+    files, rows = landed
+    expected = set()
+    for d, m, i, h, v in py_records(rows):
+        def get(name, alternate=None):
+            if name in h:
+                return by_name(h, v, name)
+            return by_name(h, v, alternate) if alternate else None
+
+        expected.add((d, m, i, get("award_id_fain"), get("action_date"),
+                      get("federal_action_obligation", "total_obligated_amount"),
+                      get("total_outlayed_amount_for_overall_award"),
+                      get("cfda_number", "assistance_listing_number"), get("recipient_name")))
+    got = {tuple(r) for r in X.union_extracts(files).collect()}
+    assert got == expected
