@@ -9,7 +9,6 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.plans import ingest
