@@ -158,3 +158,9 @@ def place_text(city: str | Column, state: str | Column) -> Column:
 def years_text(years: str | Column) -> Column:
     """Sorted years joined by ``, ``."""
     return F.array_join(F.transform(F.sort_array(col(years)), lambda y: y.cast("string")), ", ")
+
+
+def date_text(d: str | Column, long_month: bool = False, missing: str | None = "—") -> Column:
+    """``Jan 5, 2023`` (or ``January 5, 2023``); ``missing`` for a null date."""
+    text = F.date_format(col(d), "MMMM d, yyyy" if long_month else "MMM d, yyyy")
+    return text if missing is None else F.coalesce(text, F.lit(missing))
