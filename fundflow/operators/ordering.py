@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundflow.sources.storage import checkpointed
+
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Adds a 1-based ``long`` position following ``order`` (which should be a total order)."""
-    ordered = df.orderBy(*order).checkpoint()
+    ordered = checkpointed(df.orderBy(*order))
     tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,19 @@ from fundflow.functions.exprs import FY
 PARTITION_COLUMNS = [FY, "extract_request"]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and return it with a cut lineage.
+
+    The frame is persisted first: a reliable checkpoint otherwise computes its
+    input twice (once for the job, once to write the files).
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; an error when the session has none."""
     d = spark.conf.get("spark.checkpoint.dir", None)
@@ -95,13 +109,13 @@ def replace_year_partitions(
             *PARTITION_COLUMNS, "received_at", "delivery_id"
         )
     # One row per request and year: at most the number of yearly partitions.
-    winners = newest.checkpoint()
+    winners = checkpointed(newest)
     data = rows.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
     if key is not None and stored is not None and exists(spark, table):
         # Read with the incoming schema: an earlier batch may have stored no rows yet.
         same = spark.read.schema(data.schema).parquet(table)
         same = same.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
-        data = data.unionByName(same.select(*data.columns)).dropDuplicates(key).checkpoint()
+        data = checkpointed(data.unionByName(same.select(*data.columns)).dropDuplicates(key))
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.exprs import FY, LOAD_ORD, ORDER_KEY
+from fundflow.sources.storage import checkpointed
 
 TRANSACTIONS = "prime_transactions"
 AWARDS = "prime_awards"
@@ -108,7 +109,8 @@ def with_load_order(rows: DataFrame, max_files: int = BROADCAST_MAX_ROWS) -> Dat
         FY,
         "source_file",
         F.row_number().over(Window.orderBy(FY, "source_file")).cast("long").alias("_file_rank"),
-    ).checkpoint()
+    )
+    ranked = checkpointed(ranked)
     if ranked.limit(max_files + 1).count() > max_files:
         return rows.withColumn(LOAD_ORD, F.struct(FY, "source_file", "row_seq"))
     key = F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("row_seq")

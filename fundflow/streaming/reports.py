@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, FY, OB, OL, money, month_text, neg_sum, pos_sum, sum0
-from fundflow.sources.storage import exists
+from fundflow.sources.storage import checkpointed, exists
 from fundflow.sources.tables import broadcast_if_small
 from fundflow.streaming.deliveries import DeliveryState, Partials
 
@@ -183,7 +183,7 @@ class StreamingReports:
             kept = old.join(broadcast_if_small(buckets), "_bucket", "left_semi")
             kept = kept.join(keys, kept[AWARD].eqNullSafe(F.col("_a")), "left_anti")
             merged = fresh.unionByName(kept.select(*fresh.columns))
-        merged = merged.checkpoint()
+        merged = checkpointed(merged)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(
             self.ledger_path
         )
