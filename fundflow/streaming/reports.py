@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, FY, OB, OL, money, month_text, neg_sum, pos_sum, sum0
@@ -84,7 +84,7 @@ def totals_combine(partials: DataFrame) -> DataFrame:
 # Ledger
 # ---------------------------------------------------------------------------
 
-def _first_outlay_key() -> F.Column:
+def _first_outlay_key() -> Column:
     # Earliest action date first (null dates before all), then load order.
     return F.struct(
         F.coalesce(F.col(ACTION_DATE), F.lit("0001-01-01").cast("date")).alias("d"),
@@ -122,7 +122,7 @@ def ledger_combine(partials: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(c: str = AWARD) -> F.Column:
+def _bucket(c: str = AWARD) -> Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(LEDGER_BUCKETS)).cast("int")
 
 

@@ -412,3 +412,15 @@ def test_union_extracts_brute_force(spark, landed):
                       get("cfda_number", "assistance_listing_number"), get("recipient_name")))
     got = {tuple(r) for r in X.union_extracts(files).collect()}
     assert got == expected
+
+
+def test_role_overrides_replace_name_rules(spark):
+    recs = X.member_records(made_up_files(spark)).where("delivery_id = 1 and member_index = 1")
+    default = {r.row_seq: r.obligation for r in X.coerce_amounts(recs).collect()}
+    assert default == {1: Decimal("7.00"), 2: Decimal("8.00")}
+    kept = {r.row_seq: r._kept for r in X.program_kept(recs, "10.868", {"program": "assistance_listing_number"}).collect()}
+    assert kept == {1: True, 2: False}
+    typed = X.typed_records(recs, {"program": "assistance_listing_number", "obligation": "award_id_fain"}).collect()
+    assert {r.row_seq: (r.cfda_number, r.federal_action_obligation) for r in typed} == {1: ("10.868", None), 2: ("10.8680", None)}
+    with pytest.raises(ValueError):
+        X.role_index("header", "agency")
