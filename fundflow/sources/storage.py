@@ -18,6 +18,18 @@ from pyspark.sql import types as T
 from fundflow.functions.exprs import FY
 
 PARTITION_COLUMNS = [FY, "extract_request"]
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    Beyond the bound the frame is returned unchanged and the join shuffles.
+    The check reads at most ``max_rows + 1`` rows of a small side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -110,11 +122,12 @@ def replace_year_partitions(
         )
     # One row per request and year: at most the number of yearly partitions.
     winners = checkpointed(newest)
-    data = rows.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
+    winner_ids = broadcast_if_small(winners.select("delivery_id"))
+    data = rows.join(winner_ids, "delivery_id", "left_semi")
     if key is not None and stored is not None and exists(spark, table):
         # Read with the incoming schema: an earlier batch may have stored no rows yet.
         same = spark.read.schema(data.schema).parquet(table)
-        same = same.join(F.broadcast(winners.select("delivery_id")), "delivery_id", "left_semi")
+        same = same.join(winner_ids, "delivery_id", "left_semi")
         data = checkpointed(data.unionByName(same.select(*data.columns)).dropDuplicates(key))
     (
         data.write.mode("overwrite")
@@ -136,7 +149,7 @@ def current_partition_rows(spark: SparkSession, table: str) -> DataFrame:
     markers = stored_deliveries(spark, table)
     if markers is None or not exists(spark, table):
         raise RuntimeError(f"no yearly data stored in {table}")
-    return spark.read.parquet(table).join(F.broadcast(markers.select("delivery_id")), "delivery_id", "left_semi")
+    return spark.read.parquet(table).join(broadcast_if_small(markers.select("delivery_id")), "delivery_id", "left_semi")
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:

@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.exprs import FY, LOAD_ORD, ORDER_KEY
-from fundflow.sources.storage import checkpointed
+from fundflow.sources.storage import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed
 
 TRANSACTIONS = "prime_transactions"
 AWARDS = "prime_awards"
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 # Bits of the load-order key given to the row position within a file.
 ROW_BITS = 36
 
@@ -35,16 +33,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the join shuffles.
-    The check reads at most ``max_rows + 1`` rows of a small side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def newest_deliveries(deliveries: DataFrame, download_type: str | None = TRANSACTIONS) -> DataFrame:
     """The newest finished delivery per extract request and fiscal year.
 
