@@ -606,3 +606,8 @@ def recipient_entity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Obligations, awards and transactions per recipient entity (ids linked through normalised names)."""
     rows = _current(spark, root, [UEI, NAME, AWARD, OB], load_order=False)
     return entities.recipient_entity_summary(rows, entities.recipient_name_clusters(rows))
+
+
+def award_modification_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps and repeats in each award's modification numbers over the current rows."""
+    return audit.award_modification_audit(_current(spark, root, [AWARD, "modification_number"], load_order=False))

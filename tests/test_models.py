@@ -62,3 +62,4 @@ def test_features_use_first_year_rows_only(cur):
         for r in cur.join(first, "award_id_fain").where("fiscal_year = c").groupBy("award_id_fain").count().collect()
     }
     assert {k: v.first_year_actions for k, v in feats.items()} == {k: float(v) for k, v in counts.items()}
+
