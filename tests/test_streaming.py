@@ -66,3 +66,34 @@ def test_incremental_ingest_equals_batch_ingest(spark, sf0001):
         handler.on_batch(one, i)
     handler.on_batch(files, len(members))  # a replay of everything changes nothing
     assert spark_rows(handler.stored()) == spark_rows(batch)
+
+
+def _land_by_delivery(df, path, ids):
+    for i in ids:
+        df.where(F.col("delivery_id") == i).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_stream_restart_resumes_without_loss_or_double_counting(spark, sf0001):
+    from fundflow.streaming.deliveries import run_available, stream_table
+
+    actions = read_table(spark, sf0001, "award_actions")
+    deliveries = read_table(spark, sf0001, "deliveries")
+    root = new_table_dir(spark, "test_landing_root")
+    read_table(spark, sf0001, "deliveries").write.parquet(f"{root}/deliveries.parquet")
+    ids = sorted(r[0] for r in actions.select("delivery_id").distinct().collect())
+    first, second = ids[: len(ids) // 2], ids[len(ids) // 2 :]
+    path = f"{root}/award_actions.parquet"
+    _land_by_delivery(actions, path, first)
+    state = new_table_dir(spark, "test_restart_state")
+    handler = StreamingReports(spark, state, deliveries, ("series", "totals"))
+    run_available(stream_table(spark, root, "award_actions", max_files_per_trigger=1), state, handler.on_batch)
+    # Stop, land the remaining deliveries, restart from the same checkpoint.
+    _land_by_delivery(actions, path, second)
+    handler = StreamingReports(spark, state, deliveries, ("series", "totals"))
+    run_available(stream_table(spark, root, "award_actions", max_files_per_trigger=1), state, handler.on_batch)
+    # A restart with nothing new changes nothing.
+    run_available(stream_table(spark, root, "award_actions"), state, handler.on_batch)
+    cur = current_actions(spark, sf0001)
+    assert spark_rows(handler.series()) == spark_rows(reports.monthly_series(cur))
+    totals = reports.summary_totals(cur).select("total_transactions", "unique_awards", "net_obligations", "total_outlays")
+    assert spark_rows(handler.summary()) == spark_rows(totals)
