@@ -189,3 +189,19 @@ def test_results_survive_repartition(rows):
     a = sorted(reports.monthly_series(rows).collect())
     b = sorted(reports.monthly_series(rows.repartition(7)).collect())
     assert a == b
+
+
+def test_zero_net_year_has_null_rate(spark, rows):
+    from tests.golden import SCHEMA
+
+    extra = spark.createDataFrame(
+        [
+            (21, 2024, "Z", None, D(100), D(5), None, "Zed", "IA", None, None, "10.868", 24, "fy2024.csv"),
+            (22, 2024, "Z", None, D(-100), None, None, "Zed", "IA", None, None, "10.868", 24, "fy2024.csv"),
+        ],
+        SCHEMA,
+    )
+    both = rows.unionByName(extra.withColumn("load_ord", extra["row_seq"]))
+    y = by(reports.year_comparison(both), "fiscal_year")
+    assert y[2024].total_obligations == D(0)
+    assert y[2024].outlay_rate is None
