@@ -185,6 +185,7 @@ def test_ingest_keeps_programme_and_tags_year(spark):
 def test_newer_delivery_replaces_only_its_request_and_year(spark):
     t = dt.datetime
     table = new_table_dir(spark, "test_redelivery")
+    # A made-up newer delivery of the same request and year.
     deliveries = made_up_deliveries(spark).unionByName(
         spark.createDataFrame(
             [(4, "req", 2023, "prime_transactions", "finished", t(2024, 2, 1), t(2024, 2, 1), t(2024, 2, 1), "d")],
@@ -208,6 +209,7 @@ def test_newer_delivery_replaces_only_its_request_and_year(spark):
 
 @pytest.mark.parametrize("bad", ["2023-02-30", "2023-13-01", "20230101", "2023-1-5"])
 def test_quarantine_lists_bad_dates(spark, bad):
+    # Made-up records with one deliberately bad date and one bad amount.
     content = f"award_id_fain,action_date,federal_action_obligation\nA,{bad},1\nB,2023-01-01 10:11:12,x1\n"
     files = spark.createDataFrame([(9, "q.zip", "q.csv", 0, dt.datetime(2024, 1, 1), content)], FILES_SCHEMA)
     got = {(r.row_seq, r.column_name, r.bad_value) for r in X.quarantine_bad_values(files).collect()}

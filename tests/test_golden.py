@@ -194,6 +194,7 @@ def test_results_survive_repartition(rows):
 def test_zero_net_year_has_null_rate(spark, rows):
     from tests.golden import SCHEMA
 
+    # Two made-up actions that cancel out within one year.
     extra = spark.createDataFrame(
         [
             (21, 2024, "Z", None, D(100), D(5), None, "Zed", "IA", None, None, "10.868", 24, "fy2024.csv"),

@@ -13,6 +13,7 @@ from fundflow.sources.yearly import loaded_years, read_yearly_files
 
 def test_drift_and_unlabelled_year(spark):
     root = new_table_dir(spark, "test_yearly")
+    # Three made-up yearly files: a long amount, a double amount with an extra column, and no year column.
     spark.createDataFrame([("A", 2021, 100)], "award_id_fain string, fiscal_year int, federal_action_obligation long").write.parquet(
         os.path.join(root, "req_fy2021_transactions.parquet")
     )
