@@ -20,7 +20,7 @@ from fundflow.operators import approx, audit, awards, entities, ledger, models,
 from fundflow.plans import ingest
 from fundflow.sources import extracts
 from fundflow.sources import storage
-from fundflow.sources.storage import export_report_json, new_table_dir, replace_year_partitions
+from fundflow.sources.storage import checkpointed, export_report_json, new_table_dir, replace_year_partitions
 from fundflow.streaming import ingest as streaming_ingest
 from fundflow.streaming.deliveries import run_available, stream_table
 from fundflow.streaming.reports import StreamingReports
@@ -486,7 +486,8 @@ def read_report_json(spark: SparkSession, root: str) -> DataFrame:
 
 def report_sections(spark: SparkSession, root: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
     """Every dashboard section as a lazy DataFrame over one set of current rows."""
-    cur = _current(spark, root, list(dict.fromkeys([*LIFECYCLE_COLS, *reports.LISTING_COLUMNS, NAME, STATE])))
+    # Eleven sections read the same rows: resolve and deduplicate them once, then cut the lineage.
+    cur = checkpointed(_current(spark, root, list(dict.fromkeys([*LIFECYCLE_COLS, *reports.LISTING_COLUMNS, NAME, STATE]))))
     life_last = awards.award_lifecycle(cur, "last")
     life_max = awards.award_lifecycle(cur, "max")
     return {
