@@ -30,6 +30,7 @@ from fundflow.functions.exprs import (
     pct,
     sum0,
 )
+from fundflow.sources.storage import broadcast_if_small, checkpointed
 
 COHORT = "initial_obligation_fy"
 DEFAULT_AS_OF = "2025-10-01 00:00:00"
@@ -267,21 +268,77 @@ def cohort_status_history(rows: DataFrame, first_year: int = 2018, last_year: in
     )
 
 
-def award_running_balance(rows: DataFrame) -> DataFrame:
+# A window over more rows than this for one award would load one task; such awards are split.
+HOT_AWARD_ROWS = 5_000_000
+
+
+def award_running_balance(rows: DataFrame, hot_rows: int = HOT_AWARD_ROWS) -> DataFrame:
     """Running net obligation of each award after each of its actions.
 
-    Actions are ordered by action date (nulls last), then load order.
+    Actions are ordered by action date (nulls last), then load order. Most
+    awards go through one window per award. Awards with more than
+    ``hot_rows`` actions (found with a map-side-combined count; there are at
+    most ``rows / hot_rows`` of them, so the set is small and broadcast) are
+    split instead: their rows are range-sorted across partitions, each
+    partition computes running sums per award, and a tiny table of earlier
+    partitions' totals per award supplies the carry-in.
     """
-    w = Window.partitionBy(AWARD).orderBy(F.col(ACTION_DATE).asc_nulls_last(), F.col(LOAD_ORD).asc())
-    r = rows.where(F.col(AWARD).isNotNull())
+    r = rows.where(F.col(AWARD).isNotNull()).select(
+        "delivery_id", "row_seq", AWARD, ACTION_DATE, F.coalesce(F.col(OB), F.lit(0)).alias("_ob"), LOAD_ORD
+    )
+    counts = r.groupBy(AWARD).agg(F.count(F.lit(1)).alias("_n"))
+    hot = checkpointed(counts.where(F.col("_n") > hot_rows).select(AWARD))
+    if hot.isEmpty():
+        return _running_by_window(r)
+    hot_ids = broadcast_if_small(hot)
+    plain = _running_by_window(r.join(hot_ids, AWARD, "left_anti"))
+    return plain.unionByName(_running_split(r.join(hot_ids, AWARD, "left_semi")))
+
+
+def _order_within_award() -> list:
+    return [F.col(ACTION_DATE).asc_nulls_last(), F.col(LOAD_ORD).asc()]
+
+
+def _running_by_window(r: DataFrame) -> DataFrame:
+    w = Window.partitionBy(AWARD).orderBy(*_order_within_award())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return r.select(
         "delivery_id",
         "row_seq",
         AWARD,
         F.row_number().over(w).cast("long").alias("action_number"),
-        money(F.sum(F.coalesce(F.col(OB), F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias(
-            "running_obligation"
-        ),
+        money(F.sum("_ob").over(running)).alias("running_obligation"),
+    )
+
+
+def _running_split(r: DataFrame) -> DataFrame:
+    ordered = checkpointed(r.orderBy(F.col(AWARD).asc(), *_order_within_award()))
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    local = Window.partitionBy("_pid", AWARD).orderBy("_mid")
+    part = tagged.select(
+        "delivery_id",
+        "row_seq",
+        AWARD,
+        "_pid",
+        F.row_number().over(local).alias("_n"),
+        F.sum("_ob").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_s"),
+    )
+    # One row per (partition, hot award): bounded by partitions plus hot awards.
+    totals = tagged.groupBy("_pid", AWARD).agg(F.count(F.lit(1)).alias("_cnt"), F.sum("_ob").alias("_tot"))
+    earlier = Window.partitionBy(AWARD).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        "_pid",
+        AWARD,
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_carry_n"),
+        F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_carry_s"),
+    )
+    out = part.join(F.broadcast(carry), ["_pid", AWARD])
+    return out.select(
+        "delivery_id",
+        "row_seq",
+        AWARD,
+        (F.col("_n") + F.col("_carry_n")).cast("long").alias("action_number"),
+        money(F.col("_s") + F.col("_carry_s")).alias("running_obligation"),
     )
 
 
