@@ -287,10 +287,10 @@ def award_running_balance(rows: DataFrame, hot_rows: int = HOT_AWARD_ROWS) -> Da
         "delivery_id", "row_seq", AWARD, ACTION_DATE, F.coalesce(F.col(OB), F.lit(0)).alias("_ob"), LOAD_ORD
     )
     counts = r.groupBy(AWARD).agg(F.count(F.lit(1)).alias("_n"))
-    hot = checkpointed(counts.where(F.col("_n") > hot_rows).select(AWARD))
+    hot = counts.where(F.col("_n") > hot_rows).select(AWARD)
     if hot.isEmpty():
         return _running_by_window(r)
-    hot_ids = broadcast_if_small(hot)
+    hot_ids = broadcast_if_small(checkpointed(hot))
     plain = _running_by_window(r.join(hot_ids, AWARD, "left_anti"))
     return plain.unionByName(_running_split(r.join(hot_ids, AWARD, "left_semi")))
 
