@@ -41,6 +41,8 @@ def test_streaming_reports_equal_batch(spark, sf0001, how):
         "total_transactions", "unique_awards", "net_obligations", "total_outlays"
     )
     assert spark_rows(handler.summary()) == spark_rows(totals)
+    expected_ledger = ledger.award_ledger(cur).select(*LEDGER_COLS)
+    assert spark_rows(handler.ledger().select(*LEDGER_COLS)) == spark_rows(expected_ledger)
     assert spark_rows(handler.ledger().select(*LEDGER_COLS)) == spark_rows(ledger.award_ledger(cur).select(*LEDGER_COLS))
 
 
@@ -85,11 +87,11 @@ def test_stream_restart_resumes_without_loss_or_double_counting(spark, sf0001):
     path = f"{root}/award_actions.parquet"
     _land_by_delivery(actions, path, first)
     state = new_table_dir(spark, "test_restart_state")
-    handler = StreamingReports(spark, state, deliveries, ("series", "totals"))
+    handler = StreamingReports(spark, state, deliveries)
     run_available(stream_table(spark, root, "award_actions", max_files_per_trigger=1), state, handler.on_batch)
     # Stop, land the remaining deliveries, restart from the same checkpoint.
     _land_by_delivery(actions, path, second)
-    handler = StreamingReports(spark, state, deliveries, ("series", "totals"))
+    handler = StreamingReports(spark, state, deliveries)
     run_available(stream_table(spark, root, "award_actions", max_files_per_trigger=1), state, handler.on_batch)
     # A restart with nothing new changes nothing.
     run_available(stream_table(spark, root, "award_actions"), state, handler.on_batch)
@@ -97,3 +99,21 @@ def test_stream_restart_resumes_without_loss_or_double_counting(spark, sf0001):
     assert spark_rows(handler.series()) == spark_rows(reports.monthly_series(cur))
     totals = reports.summary_totals(cur).select("total_transactions", "unique_awards", "net_obligations", "total_outlays")
     assert spark_rows(handler.summary()) == spark_rows(totals)
+
+
+def test_extract_stream_restart_equals_batch_ingest(spark, sf0001):
+    from fundflow.streaming.ingest import ingest_incremental_extracts
+
+    files = read_table(spark, sf0001, "extract_files")
+    deliveries = read_table(spark, sf0001, "deliveries")
+    batch = ingest.ingest_yearly_extracts(spark, files, deliveries, new_table_dir(spark, "test_batch_ingest2"))
+    root = new_table_dir(spark, "test_extract_landing")
+    path = f"{root}/extract_files.parquet"
+    ids = sorted((r[0] for r in files.select("delivery_id").distinct().collect()), reverse=True)
+    state, table = new_table_dir(spark, "test_extract_state"), new_table_dir(spark, "test_extract_table")
+    _land_by_delivery(files, path, ids[::2])
+    ingest_incremental_extracts(spark, root, deliveries, state, table, max_files_per_trigger=1)
+    # Stop, land the other deliveries (older ones included), restart from the same checkpoint.
+    _land_by_delivery(files, path, ids[1::2])
+    out = ingest_incremental_extracts(spark, root, deliveries, state, table, max_files_per_trigger=1)
+    assert spark_rows(out) == spark_rows(batch)
