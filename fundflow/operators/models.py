@@ -190,3 +190,26 @@ def outlay_forecast(
             "forecast_outlay_rate"
         ),
     )
+
+
+def cohort_payout_curve(dev: DataFrame) -> DataFrame:
+    """Per cohort and development year: awards, net obligations, known outlays and their share.
+
+    Built from ``outlay_development``: every award with a positive net
+    obligation counts in each year from its cohort to the last extract year,
+    with the outlay known by then (0 before its first report).
+    """
+    positive = dev.where(F.col("net_obligation") > 0)
+    g = positive.groupBy(COHORT, "development_year").agg(
+        F.count(F.lit(1)).alias("awards"),
+        sum0("net_obligation").alias("_ob"),
+        sum0("outlay_known").alias("_ol"),
+    )
+    return g.select(
+        F.col(COHORT).cast("int").alias(COHORT),
+        F.col("development_year").cast("int").alias("development_year"),
+        "awards",
+        money("_ob").alias("net_obligations"),
+        money("_ol").alias("outlays_known"),
+        (F.col("_ol").cast("double") / F.col("_ob").cast("double") * 100.0).alias("percent_outlayed"),
+    )

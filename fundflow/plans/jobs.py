@@ -612,3 +612,8 @@ def recipient_entity_summary(spark: SparkSession, root: str) -> DataFrame:
 def award_modification_audit(spark: SparkSession, root: str) -> DataFrame:
     """Gaps and repeats in each award's modification numbers over the current rows."""
     return audit.award_modification_audit(_current(spark, root, [AWARD, "modification_number"], load_order=False))
+
+
+def cohort_payout_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each cohort's net obligations outlayed, by years since first obligation."""
+    return models.cohort_payout_curve(models.outlay_development(_current(spark, root, [AWARD, FY, OB, OL, END])))

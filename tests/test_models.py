@@ -63,3 +63,21 @@ def test_features_use_first_year_rows_only(cur):
     }
     assert {k: v.first_year_actions for k, v in feats.items()} == {k: float(v) for k, v in counts.items()}
 
+
+
+def test_payout_curve_matches_brute_force(cur):
+    dev = models.outlay_development(cur)
+    sums = {}
+    for r in dev.collect():
+        if r.net_obligation is None or r.net_obligation <= 0:
+            continue
+        e = sums.setdefault((r.initial_obligation_fy, r.development_year), [0, 0, 0])
+        e[0] += 1
+        e[1] += r.net_obligation
+        e[2] += r.outlay_known or 0
+    got = {(r.initial_obligation_fy, r.development_year): r for r in models.cohort_payout_curve(dev).collect()}
+    assert set(got) == set(sums)
+    for k, (n, ob, ol) in sums.items():
+        g = got[k]
+        assert (g.awards, g.net_obligations, g.outlays_known) == (n, ob, ol)
+        assert g.percent_outlayed == pytest.approx(float(ol) / float(ob) * 100)
