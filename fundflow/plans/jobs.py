@@ -58,47 +58,58 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def award_first_obligation(spark: SparkSession, root: str) -> DataFrame:
+    """Each award's first fiscal year and earliest date with a positive obligation."""
     return awards.award_first_obligation(_current(spark, root, [AWARD, OB, FY, ACTION_DATE], load_order=False))
 
 
 def award_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per award: net obligation, latest and largest outlay, and last known end date."""
     return awards.award_status(_current(spark, root, LIFECYCLE_COLS))
 
 
 def award_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Awards with a positive obligation: cohort, net obligation, latest outlay in load order, end date."""
     return awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last")
 
 
 def award_lifecycle_max(spark: SparkSession, root: str) -> DataFrame:
+    """The award lifecycle with each award's largest reported outlay."""
     return awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "max").drop("first_obligation_date")
 
 
 def cohort_outlay_status(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per cohort: money paid, and money in expired and in active awards, as of ``as_of``."""
     return awards.cohort_outlay_status(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last"), as_of)
 
 
 def money_expiration(spark: SparkSession, root: str) -> DataFrame:
+    """Unspent money by cohort and the calendar year the awards end."""
     return awards.money_expiration(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "max"))
 
 
 def cohort_outlay_status_by_program(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Cohort payout status split by each award's programme code."""
     lc = awards.award_lifecycle(_current(spark, root, [*LIFECYCLE_COLS, CFDA]), "last", with_program=True)
     return awards.cohort_outlay_status_by_program(lc, as_of)
 
 
 def cohort_status_history(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2025) -> DataFrame:
+    """Cohort status as it stood at the end of each fiscal year, from extracts loaded by then."""
     return awards.cohort_status_history(_current(spark, root, [AWARD, FY, OB, OL, END]), first_year, last_year)
 
 
 def liquidation_exposure(spark: SparkSession, root: str, as_of: str = AS_OF, years: int = 5) -> DataFrame:
+    """Unspent money of expired awards by the year their liquidation period closes."""
     return awards.liquidation_exposure(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "max"), as_of, years)
 
 
 def award_running_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Each action with its award's running net obligation after it."""
     return awards.award_running_balance(_current(spark, root, [AWARD, ACTION_DATE, OB]))
 
 
 def approx_award_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of award net obligation per cohort."""
     return awards.award_size_quantiles(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last"))
 
 
@@ -107,82 +118,100 @@ def approx_award_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def summary_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures over all current rows."""
     return reports.summary_totals(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Obligations, deobligations, net, actions and outlays per calendar month."""
     return reports.monthly_series(_current(spark, root, [AWARD, OB, OL, ACTION_DATE], load_order=False))
 
 
 def state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Money, awards and outlays per recipient state; states netting to zero left out."""
     return reports.state_summary(_current(spark, root, [STATE, AWARD, OB, OL], load_order=False))
 
 
 def recipient_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Money, first state, awards and outlays per recipient name as written."""
     return reports.recipient_summary(_current(spark, root, [NAME, STATE, AWARD, OB, OL]))
 
 
 def top_recipients(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` recipients with the largest net obligations."""
     return reports.top_recipients(_current(spark, root, [NAME, STATE, AWARD, OB, OL]), k)
 
 
 def year_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Awards, net obligations, outlays and rate per fiscal year, when several years exist."""
     return reports.year_comparison(_current(spark, root, [FY, AWARD, OB, OL], load_order=False))
 
 
 def deobligation_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Deobligated and obligated amounts, rate and awards hit per fiscal year."""
     return reports.deobligation_by_year(_current(spark, root, [FY, AWARD, OB], load_order=False))
 
 
 def deobligation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Deobligations per fiscal year and calendar month."""
     return reports.deobligation_by_month(_current(spark, root, [FY, AWARD, OB, ACTION_DATE], load_order=False))
 
 
 def fiscal_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Net obligations, outlays and actions per fiscal year and fiscal month."""
     return reports.fiscal_month_totals(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def cumulative_by_fiscal_month(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative obligations, outlays and rate through each fiscal month."""
     return reports.cumulative_by_fiscal_month(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def outlay_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Mean cumulative outlay rate per fiscal month across years."""
     return reports.outlay_progression(_current(spark, root, REPORT_COLS, load_order=False))
 
 
 def transaction_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every current row, newest first, with its position."""
     return reports.transaction_listing(_current(spark, root, reports.LISTING_COLUMNS))
 
 
 def classify_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Each row labelled obligation, deobligation or zero."""
     return reports.classify_transactions(_current(spark, root, [OB], load_order=False)).select(
         "delivery_id", "row_seq", "transaction_type"
     )
 
 
 def fiscal_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Each row's calendar month and year and fiscal month number and name."""
     return reports.fiscal_calendar(_current(spark, root, [ACTION_DATE], load_order=False)).select(
         "delivery_id", "row_seq", "month", "calendar_year", "fiscal_month_num", "fiscal_month_name"
     )
 
 
 def tag_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each row's extract fiscal year beside the fiscal year of its action date."""
     return audit.tag_fiscal_year(_current(spark, root, [FY, ACTION_DATE], load_order=False)).select(
         "delivery_id", "row_seq", F.col(FY).cast("int").alias(FY), "date_fiscal_year"
     )
 
 
 def known_award_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of awards that have a positive obligation in the data."""
     return audit.known_award_rows(_current(spark, root, [AWARD, OB], load_order=False)).select("delivery_id", "row_seq", AWARD, OB)
 
 
 def filter_program(spark: SparkSession, root: str, code: str = "10.868") -> DataFrame:
+    """Rows of one programme code, by exact text."""
     return audit.filter_program(_current(spark, root, [AWARD, CFDA, OB], load_order=False), code).select(
         "delivery_id", "row_seq", AWARD, "cfda_number", OB
     )
 
 
 def filter_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Rows passing an extract request's agency, programme, award-type and date filter."""
     rows = audit.filter_extract(
         _current(spark, root, [AWARD, ACTION_DATE, CFDA, "award_type_code", OB, "awarding_agency_name"], load_order=False),
         agency="Department of Agriculture",
@@ -195,6 +224,7 @@ def filter_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_action_report(spark: SparkSession, root: str) -> DataFrame:
+    """Actions delivered in a later fiscal year's extract than their date belongs to."""
     return audit.late_action_report(_current(spark, root, [FY, ACTION_DATE, OB], load_order=False))
 
 
@@ -214,48 +244,59 @@ def store_ledger(spark: SparkSession, ledger_df: DataFrame) -> DataFrame:
 
 
 def award_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row per award (null ids together), stored as a table for repeated lookups."""
     return store_ledger(spark, _ledger(spark, root))
 
 
 def awards_per_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct awards with actions in each fiscal year."""
     return ledger.awards_per_fiscal_year(_current(spark, root, [FY, AWARD], load_order=False))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ledger states and fiscal years offered as lookup filters."""
     return ledger.facet_values(_ledger(spark, root))
 
 
 def ledger_search(spark: SparkSession, root: str, term: str = "Ridge") -> DataFrame:
+    """Ledger awards whose recipient, city or id contains ``term``, ignoring case."""
     return ledger.ledger_search(_ledger(spark, root), term).select(*ledger.BRIEF_COLUMNS)
 
 
 def ledger_filter(spark: SparkSession, root: str, state: str = "IA", fiscal_year: int = 2023) -> DataFrame:
+    """Ledger awards of one state with actions in one fiscal year."""
     return ledger.ledger_filter(_ledger(spark, root), state, fiscal_year).select(*ledger.BRIEF_COLUMNS)
 
 
 def ledger_filter_status(spark: SparkSession, root: str, status: str = "unspent") -> DataFrame:
+    """Ledger awards with unspent money (or fully spent ones)."""
     return ledger.ledger_filter_status(_ledger(spark, root), status).select(*ledger.BRIEF_COLUMNS)
 
 
 def ledger_filter_multi(
     spark: SparkSession, root: str, states: tuple[str, ...] = ("IA", "MN"), years: tuple[int, ...] = (2022, 2023)
 ) -> DataFrame:
+    """Ledger awards in any of several states and years."""
     return ledger.ledger_filter_multi(_ledger(spark, root), list(states), list(years)).select(*ledger.BRIEF_COLUMNS)
 
 
 def ledger_search_all(spark: SparkSession, root: str, text: str = "solar ne") -> DataFrame:
+    """Ledger awards containing every word of ``text``."""
     return ledger.ledger_search_all(_ledger(spark, root), text).select(*ledger.BRIEF_COLUMNS)
 
 
 def ledger_display(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger awards formatted for display and export."""
     return ledger.ledger_display(_ledger(spark, root))
 
 
 def ledger_sort(spark: SparkSession, root: str, column: str = "unspent", direction: str = "desc") -> DataFrame:
+    """Every ledger award with its position in the chosen order."""
     return ledger.ledger_sort(_ledger(spark, root), column, direction)
 
 
 def ledger_page(spark: SparkSession, root: str, page: int = 3, size: int = 25) -> DataFrame:
+    """One page of the sorted ledger with match and page counts."""
     stored = store_ledger(spark, _ledger(spark, root))
     return ledger.ledger_page(stored, page, size)
 
@@ -294,35 +335,43 @@ def award_lookup_page(
 # ---------------------------------------------------------------------------
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row profile of the current rows."""
     columns = len(read_table(spark, root, "award_actions").columns)
     return profile.dataset_profile(_current(spark, root, [OB, AWARD, ACTION_DATE], load_order=False), columns)
 
 
 def year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and positive obligation total per fiscal year."""
     return profile.year_totals(_current(spark, root, [FY, OB], load_order=False))
 
 
 def year_outlay_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Obligated, outlayed and rate per fiscal year with positive obligations."""
     return profile.year_outlay_rates(_current(spark, root, [FY, OB, OL], load_order=False))
 
 
 def extract_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, obligated, outlayed and rate per fiscal year and overall."""
     return profile.extract_load_profile(_current(spark, root, [FY, OB, OL], load_order=False))
 
 
 def load_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal years present with rows and deliveries; an error when there is no data."""
     return profile.load_yearly_tables(_current(spark, root, [FY], load_order=False))
 
 
 def top_recipients_profile(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` recipients with the largest summed obligations, names cut to 50 characters."""
     return profile.top_recipients_profile(_current(spark, root, [NAME, OB], load_order=False), k)
 
 
 def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` states with the largest summed obligations."""
     return profile.top_states(_current(spark, root, [STATE, OB], load_order=False), k)
 
 
 def top_program_codes(spark: SparkSession, root: str, k: int = 20, contains: str = "10.") -> DataFrame:
+    """The most frequent programme codes, then those containing ``contains``."""
     return profile.top_program_codes(_current(spark, root, [CFDA], load_order=False), k, contains)
 
 
@@ -352,18 +401,22 @@ def current_delivery_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_action_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, stored copies and repeated source lines per delivery."""
     return audit.duplicate_action_audit(read_table(spark, root, "award_actions"))
 
 
 def redelivery_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions added, removed and changed between a year's last two deliveries."""
     return audit.redelivery_diff(read_table(spark, root, "award_actions"), read_table(spark, root, "deliveries"))
 
 
 def delivery_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, failures and request-to-ready minutes per download type and year."""
     return audit.delivery_turnaround(read_table(spark, root, "deliveries"))
 
 
 def award_summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Award-summary totals that differ from the sum of the award's actions."""
     return audit.award_summary_reconcile(_current(spark, root, [AWARD, FY, OB], load_order=False), current_summaries(spark, root, [AWARD, FY, "total_obligated_amount"]))
 
 
@@ -410,26 +463,32 @@ def ingest_award_summaries(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def scan_extract_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed CSV record in long form (record, column, value)."""
     return extracts.scan_extract_csv(_files(spark, root))
 
 
 def scan_extract_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Counted members, records and distinct columns per delivered archive."""
     return extracts.scan_extract_archives(_files(spark, root))
 
 
 def union_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """All landed records aligned by column name, as text."""
     return extracts.union_extracts(_files(spark, root))
 
 
 def bind_column_roles(spark: SparkSession, root: str) -> DataFrame:
+    """The header chosen for each column role in each landed member."""
     return extracts.bind_column_roles(_files(spark, root))
 
 
 def coerce_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Typed dates of each landed record."""
     return extracts.coerce_dates(extracts.member_records(_files(spark, root)))
 
 
 def coerce_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed obligation and outlay of each landed record."""
     return extracts.coerce_amounts(extracts.member_records(_files(spark, root)))
 
 
@@ -442,14 +501,17 @@ def quarantine_bad_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Records read and kept by the programme filter per delivery and overall."""
     return extracts.load_audit(_files(spark, root))
 
 
 def fiscal_year_from_path(spark: SparkSession, root: str) -> DataFrame:
+    """The fiscal year written in each delivered file's name."""
     return extracts.fiscal_year_from_path(_files(spark, root))
 
 
 def ingest_yearly_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Decode, filter, type and store the newest delivered extracts; returns the stored table."""
     table = new_table_dir(spark, "extract_yearly")
     return ingest.ingest_yearly_extracts(spark, _files(spark, root), read_table(spark, root, "deliveries"), table)
 
@@ -539,14 +601,17 @@ def export_report_json_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def approx_unique_awards_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct awards per recipient state."""
     return approx.unique_awards_by_state(_current(spark, root, [STATE, AWARD], load_order=False))
 
 
 def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Recipients holding at least ``share`` of all rows."""
     return approx.heavy_recipients(_current(spark, root, [UEI], load_order=False), share)
 
 
 def recipient_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Recipient ids linked through shared normalised names, with their cluster."""
     return entities.recipient_name_clusters(_current(spark, root, [UEI, NAME], load_order=False))
 
 
@@ -562,18 +627,22 @@ def _streaming_reports(spark: SparkSession, root: str, product: str) -> Streamin
 
 
 def streaming_monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly series kept current by a stream over the actions table."""
     return _streaming_reports(spark, root, "series").series()
 
 
 def streaming_summary_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals kept current by a stream over the actions table."""
     return _streaming_reports(spark, root, "totals").summary()
 
 
 def streaming_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The award ledger maintained by merging each streamed delivery into a stored table."""
     return _streaming_reports(spark, root, "ledger").ledger()
 
 
 def ingest_incremental_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """The extract ingest run as a restartable stream over the landing table."""
     state_dir = new_table_dir(spark, "extract_stream")
     table = new_table_dir(spark, "extract_yearly")
     return streaming_ingest.ingest_incremental_extracts(
