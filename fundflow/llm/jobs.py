@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources
+from fundflow.llm.personal_data import find_personal_data
 from fundflow.llm.sharding import assign_shards
+from fundflow.llm.token_counts import count_tokens
 
 SHARDS = 24
 
@@ -39,3 +41,26 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 1024 tokens."""
+    return count_tokens(table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts per kind."""
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = ["email", "ip", "card", "phone"]
+    return find_personal_data(table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(written(of(*base)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
