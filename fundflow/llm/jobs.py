@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources
 from fundflow.llm.personal_data import find_personal_data
+from fundflow.llm.quality import quality_score
+from fundflow.llm.quality import train as train_quality
 from fundflow.llm.sharding import assign_shards
+from fundflow.llm.text import in_held_out_fold
 from fundflow.llm.token_counts import count_tokens
+from fundflow.llm.toxicity import score_toxicity
+from fundflow.llm.toxicity import train as train_toxicity
 
 SHARDS = 24
 
@@ -64,3 +69,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(of(*base)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, by a model of the labels outside the held-out fold."""
+    docs = table(spark, folder, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, table(spark, folder, "labels")))
+    return _scores(scored, F.col("toxicity.score"), 0.5)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, by a model of good documents outside the held-out fold and unlabelled text."""
+    docs = table(spark, folder, "documents")
+    return _scores(docs, quality_score(docs, train_quality(docs, table(spark, folder, "labels"))), 0.3)
+
+
+def _scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return docs.select("doc_id", in_held_out_fold(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.text import WHITE_SPACE, ascii_lower, text_of, wide_hash
+from fundflow.sources.storage import checkpointed
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -66,7 +67,8 @@ def drop_repeated_lines(
         .where(F.length("key") >= min_length)
         .select("doc_id", "version", "position", *wide_hash(F.col("key")))
     )
-    repeated = (
+    # Stored apart, the keys meet the lines in a join whose hot partitions Spark can split.
+    repeated = checkpointed(
         keys.groupBy("h1", "h2", "doc_id")
         .agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2")
