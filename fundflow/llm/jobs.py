@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.llm.decontamination import find_passages, words_covered
 from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources
 from fundflow.llm.personal_data import find_personal_data
@@ -84,6 +85,20 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(docs, quality_score(docs, train_quality(docs, table(spark, folder, "labels"))), 0.3)
 
 
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which items."""
+    found = find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        words_covered("spans").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
 def _scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return docs.select("doc_id", in_held_out_fold(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
