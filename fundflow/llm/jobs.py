@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundflow.llm.decontamination import find_passages, words_covered
 from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources
+from fundflow.llm.near_duplicates import near_duplicate_groups
 from fundflow.llm.personal_data import find_personal_data
 from fundflow.llm.quality import quality_score
 from fundflow.llm.quality import train as train_quality
@@ -99,6 +100,11 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
+
+
 def _scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return docs.select("doc_id", in_held_out_fold(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
