@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm.decontamination import find_passages, words_covered
+from fundflow.llm.embedding_duplicates import embedding_groups
 from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources
 from fundflow.llm.near_duplicates import near_duplicate_groups
@@ -105,6 +106,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(table(spark, folder, "documents"))
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the group of near copies of each embedding."""
+    return embedding_groups(table(spark, folder, "embeddings"))
+
+
 def _scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return docs.select("doc_id", in_held_out_fold(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
