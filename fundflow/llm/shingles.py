@@ -7,26 +7,16 @@ blocks that differ never exceeds the number of shingles that do.
 
 from __future__ import annotations
 
-import functools
-import re
-
 import numpy as np
-import xxhash
 
-# White space in the sense of ASCII only.
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SIZE = 5
 # A sketch uses this many of its blocks, which is enough to find every near pair (see `level_keys`).
 USED = 48
 # Bits of the short sketch, in 64-bit words, that rules out pairs before their texts are compared.
 BITS = 8
-
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 | 1 for i in range(1, SIZE + 1)], np.uint64)
-
-
-@functools.lru_cache(1 << 18)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
+# White space in the sense of ASCII only.
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
+BASE = 0x9E3779B97F4A7C15
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -36,16 +26,39 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+_BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
+_IN_WORD = np.isin(np.arange(256), list(WHITE_SPACE), invert=True).astype(np.int8)
+_UP, _DOWN = _powers(BASE, 1 << 16), _powers(pow(BASE, -1, 1 << 64), 1 << 16)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z lower-cased: a polynomial of its bytes, read off running sums."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=np.int8(0), append=np.int8(0)))
+    start, end = edges[::2], edges[1::2]
+    up, down = (_UP, _DOWN) if len(data) < len(_UP) else (
+        _powers(b, len(data)) for b in (BASE, pow(BASE, -1, 1 << 64))
+    )
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start])
+
+
 def shingles(text: str | None) -> np.ndarray:
     """The sorted distinct hashes of all runs of five words; fewer words make one run, none make none."""
-    words = WORD.findall(text.encode("utf-8", "surrogatepass").lower()) if text else []
-    if not words:
+    h = word_hashes(text) if text else ()
+    if not len(h):
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(_word_hash, words), np.uint64, len(words))
     run = min(SIZE, len(h))
     total = np.full(len(h) - run + 1, run, np.uint64)
     for i in range(run):
-        total += h[i : i + len(total)] * _MULTIPLIERS[i]
+        total += h[i : i + len(total)] * _UP[i + 1]
     return np.unique(mixed(total))
 
 
@@ -70,14 +83,18 @@ def level_keys(s: np.ndarray) -> np.ndarray:
     top = n.bit_length() - 1
     out = []
     for level in [top, top - 1] if top and 3 * n < 8 << (top - 1) else [top]:
-        blocks = max(USED, 1 << max(level - 1, 0))
-        block = mixed(s + np.uint64(level)) % np.uint64(blocks)
-        order = np.argsort(block, kind="stable")
-        block, members = block[order], s[order]
-        first = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
-        sums = np.bitwise_xor.reduceat(members, first)
-        used = block[first] < USED
-        out.append(mixed(sums[used] ^ mixed(block[first][used] * np.uint64(64) + np.uint64(level))))
+        blocks = max(64, 1 << max(level - 1, 0))
+        block = mixed(s + np.uint64(level)) & np.uint64(blocks - 1)
+        used = block < USED
+        block, members = block[used].astype(np.uint8), s[used]
+        if len(block):
+            order = np.argsort(block, kind="stable")
+            block, members = block[order], members[order]
+            first = np.flatnonzero(np.diff(block, prepend=np.uint8(255)))
+            names = mixed(block[first].astype(np.uint64) * np.uint64(64) + np.uint64(level))
+            out.append(mixed(np.bitwise_xor.reduceat(members, first) ^ names))
+    if not out:
+        return s[:1].view(np.int64)
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
