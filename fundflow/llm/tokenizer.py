@@ -55,7 +55,7 @@ class PieceCounter(dict):
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = rank
             self.made_from.setdefault(vocabulary[left + right], pair)
-        self.neighbours = functools.lru_cache(TABLE_SIZE)(self._neighbours)
+        self.neighbours = functools.lru_cache(TABLE_SIZE // 4)(self._neighbours)
         self.forget()
 
     def forget(self) -> None:
