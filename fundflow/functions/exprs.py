@@ -61,7 +61,8 @@ def rate_1dp(n: str | Column, d: str | Column, guarded: bool = True) -> Column:
     With ``guarded`` the rate is 0 unless ``d`` is positive; otherwise a
     negative ``d`` gives a negative rate and a zero ``d`` gives null.
     """
-    n, d = col(n), col(d)
+    # Cents leave the quotient enough decimals that it is rounded only once.
+    n, d = (col(x).cast("decimal(18,2)") for x in (n, d))
     r = F.bround(F.try_divide(n * F.lit(100), d), 1).cast("double")
     if guarded:
         return F.when(d > 0, r).otherwise(F.lit(0.0))

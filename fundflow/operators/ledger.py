@@ -204,7 +204,7 @@ def ledger_page(
         raise ValueError("page and size must be positive")
     order = ledger_order(column, direction)
     start = (page - 1) * size
-    rows = ledger.select(*BRIEF_COLUMNS).orderBy(*order).offset(start).limit(size)
+    rows = ledger.orderBy(*order).offset(start).limit(size)
     matches = ledger.select(F.count(F.lit(1))).scalar()
     w = Window.orderBy(*order)
     return rows.select(

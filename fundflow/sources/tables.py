@@ -89,8 +89,7 @@ def with_load_order(rows: DataFrame, max_files: int = BROADCAST_MAX_ROWS) -> Dat
     the ranks are broadcast, so per-award "last in load order" aggregates can
     use a numeric key and stay in hash aggregation. The rank table is
     checkpointed so its size check and the join see the same ranks. If there
-    are more files than can be broadcast, the key falls back to a struct,
-    which orders the same way.
+    are more files than can be broadcast, the same key comes from a shuffled join.
     """
     files = rows.select(FY, "source_file").distinct()
     ranked = files.select(
@@ -99,10 +98,9 @@ def with_load_order(rows: DataFrame, max_files: int = BROADCAST_MAX_ROWS) -> Dat
         F.row_number().over(Window.orderBy(FY, "source_file")).cast("long").alias("_file_rank"),
     )
     ranked = checkpointed(ranked)
-    if ranked.limit(max_files + 1).count() > max_files:
-        return rows.withColumn(LOAD_ORD, F.struct(FY, "source_file", "row_seq"))
+    ranked = broadcast_if_small(ranked, max_files)
     key = F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("row_seq")
-    return rows.join(F.broadcast(ranked), [FY, "source_file"], "inner").withColumn(LOAD_ORD, key).drop("_file_rank")
+    return rows.join(ranked, [FY, "source_file"], "inner").withColumn(LOAD_ORD, key).drop("_file_rank")
 
 
 def current_actions(
