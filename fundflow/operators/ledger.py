@@ -1,6 +1,6 @@
 """The per-award ledger behind the award lookup, and its search, filter, sort and paging.
 
-The ledger is one hash aggregation per award id; all null ids form one award.
+The ledger is one aggregation per award id; all null ids form one award.
 Its outlay is the outlay of the award's earliest row that has one (earliest
 action date, null dates first, then load order), and its recipient, place and
 office come from the award's latest row even when those values are null there.
