@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, LOAD_ORD, OB, OL, as_of_literal, last_non_null, money, sum0
 from fundflow.operators.awards import COHORT
+from fundflow.sources.storage import checkpointed
 
 CATEGORIES = ["award_type_code", "cfda_number", "recipient_state_code", "awarding_sub_agency_name"]
 NUMERIC = ["log_initial_obligation", "first_year_actions", "period_days", "first_month"]
@@ -34,22 +35,30 @@ def award_features(rows: DataFrame) -> DataFrame:
     fiscal year than its cohort, or when its net obligation ends at or below 0.
     """
     ob = F.col(OB)
-    r = rows.where(F.col(AWARD).isNotNull())
-    cohort = r.groupBy(AWARD).agg(F.min(F.when(ob > 0, F.col(FY))).alias(COHORT)).where(F.col(COHORT).isNotNull())
-    tagged = r.join(cohort, AWARD)
-    first = F.col(FY) == F.col(COHORT)
-    start = F.col("period_of_performance_start_date")
-    g = tagged.groupBy(AWARD, COHORT).agg(
-        sum0(F.when(first & (ob > 0), ob)).alias("initial_obligation"),
-        F.count_if(first).alias("first_year_actions"),
-        F.min(F.when(first & (ob > 0), F.col(ACTION_DATE))).alias("_first_date"),
-        F.min(F.when(first, start)).alias("_start"),
-        F.max(F.when(first, F.col(END))).alias("_end"),
-        *[F.min_by(c, F.when(first & F.col(c).isNotNull(), F.col(LOAD_ORD))).alias(c) for c in CATEGORIES],
-        F.max(F.when((F.col(FY) > F.col(COHORT)) & (ob < 0), F.lit(1)).otherwise(F.lit(0))).alias("_later_negative"),
-        sum0(ob).alias("net_obligation"),
+    first_year = {
+        "initial_obligation": sum0(F.when(ob > 0, ob)),
+        "first_year_actions": F.count(F.lit(1)),
+        "_first_date": F.min(F.when(ob > 0, F.col(ACTION_DATE))),
+        "_start": F.min("period_of_performance_start_date"),
+        "_end": F.max(END),
+        **{c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col(LOAD_ORD))) for c in CATEGORIES},
+    }
+    # Every year of an award is summed up first, so that its raw rows need no join with its cohort.
+    per_year = rows.where(F.col(AWARD).isNotNull()).groupBy(AWARD, FY).agg(
+        *[value.alias(name) for name, value in first_year.items()],
+        F.max(ob > 0).alias("_positive"),
+        F.max(ob < 0).alias("_negative"),
+        sum0(ob).alias("_net"),
     )
-    return g.select(
+    positive_year = F.when(F.col("_positive"), F.col(FY))
+    g = per_year.groupBy(AWARD).agg(
+        F.min(positive_year).alias(COHORT),
+        F.min_by(F.struct(*first_year), positive_year).alias("_first"),
+        F.max(F.when(F.col("_negative"), F.col(FY))).alias("_last_negative"),
+        sum0("_net").alias("net_obligation"),
+    )
+    later_negative = F.coalesce(F.col("_last_negative") > F.col(COHORT), F.lit(False))
+    return g.where(F.col(COHORT).isNotNull()).select("*", "_first.*").select(
         AWARD,
         F.col(COHORT).cast("int").alias(COHORT),
         F.log1p(F.greatest(F.col("initial_obligation").cast("double"), F.lit(0.0))).alias("log_initial_obligation"),
@@ -57,16 +66,16 @@ def award_features(rows: DataFrame) -> DataFrame:
         F.coalesce(F.datediff("_end", "_start").cast("double"), F.lit(0.0)).alias("period_days"),
         F.coalesce(F.month("_first_date").cast("double"), F.lit(0.0)).alias("first_month"),
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORIES],
-        F.when((F.col("_later_negative") == 1) | (F.col("net_obligation") <= 0), 1.0).otherwise(0.0).alias("label"),
+        F.when(later_negative | (F.col("net_obligation") <= 0), 1.0).otherwise(0.0).alias("label"),
     )
 
 
 def risk_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
+    indexer = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES])
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORIES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train_risk_model(features: DataFrame, last_training_cohort: int) -> PipelineModel:
@@ -82,7 +91,7 @@ def holdout_auc(model: PipelineModel, features: DataFrame) -> float:
 
 def deobligation_risk(rows: DataFrame, last_training_cohort: int, first_scored_cohort: int) -> DataFrame:
     """Risk that each award of the recent cohorts is later deobligated or cancelled."""
-    feats = award_features(rows)
+    feats = checkpointed(award_features(rows))
     model = train_risk_model(feats, last_training_cohort)
     scored = model.transform(feats.where(F.col(COHORT) >= first_scored_cohort))
     return scored.select(
@@ -149,6 +158,13 @@ def development_factors(dev: DataFrame, last_training_cohort: int) -> DataFrame:
     return f
 
 
+def payout_shares(dev: DataFrame, last_training_cohort: int) -> DataFrame:
+    """Share of the training cohorts' net obligations outlayed by each development year; one row per year."""
+    t = dev.where((F.col(COHORT) <= last_training_cohort) & (F.col("net_obligation") > 0))
+    share = sum0("outlay_known").cast("double") / F.sum("net_obligation").cast("double")
+    return t.groupBy("development_year").agg(share.alias("share"))
+
+
 def outlay_forecast(
     rows: DataFrame, as_of: str, last_training_cohort: int, first_scored_cohort: int
 ) -> DataFrame:
@@ -156,9 +172,13 @@ def outlay_forecast(
 
     The award's latest known outlay is developed by the factors of each year
     from its current development year up to the fiscal year of its end date
-    (years beyond the training history use factor 1).
+    (years beyond the training history use factor 1). An award that has not
+    been paid yet has nothing to develop: it is expected to have paid out, by
+    then, the share of its net obligation that older cohorts had at that age.
     """
-    dev = outlay_development(rows).cache()
+    dev = checkpointed(outlay_development(rows))
+    shares = payout_shares(dev, last_training_cohort)
+    oldest = shares.select(F.max("development_year")).scalar()
     factors = F.broadcast(development_factors(dev, last_training_cohort))
     latest_k = dev.groupBy(AWARD).agg(F.max("development_year").alias("_k"))
     current = dev.join(latest_k, AWARD).where(F.col("development_year") == F.col("_k"))
@@ -167,17 +187,19 @@ def outlay_forecast(
     )
     end_fy = F.year("end_date") + F.when(F.month("end_date") >= 10, 1).otherwise(0)
     remaining = F.greatest(end_fy - F.col(FY), F.lit(0))
-    steps = active.withColumn(
+    steps = active.withColumn("_end_k", F.least(F.col("_k") + remaining, oldest)).withColumn(
         "_j",
         F.explode_outer(
             F.when(remaining > 0, F.sequence(F.col("_k"), F.col("_k") + remaining - 1)).otherwise(F.array().cast("array<int>"))
         ),
     )
     with_f = steps.join(factors.select(F.col("development_year").alias("_j"), "factor"), "_j", "left")
-    g = with_f.groupBy(AWARD, COHORT, "end_date", "net_obligation", "outlay_known", "_k").agg(
+    g = with_f.groupBy(AWARD, COHORT, "end_date", "net_obligation", "outlay_known", "_k", "_end_k").agg(
         F.product(F.coalesce(F.col("factor"), F.lit(1.0))).alias("_cdf")
     )
-    forecast = F.coalesce(F.col("outlay_known").cast("double"), F.lit(0.0)) * F.col("_cdf")
+    g = g.join(F.broadcast(shares.withColumnRenamed("development_year", "_end_k")), "_end_k", "left")
+    unpaid = F.greatest(F.col("net_obligation").cast("double"), F.lit(0.0)) * F.coalesce("share", F.lit(0.0))
+    forecast = F.when(F.col("outlay_known") > 0, F.col("outlay_known").cast("double") * F.col("_cdf")).otherwise(unpaid)
     return g.select(
         AWARD,
         COHORT,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, OB, OL
+from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, LOAD_ORD, OB, OL
 from fundflow.operators import approx, audit, awards, entities, ledger, models, profile, reports
 from fundflow.plans import ingest
 from fundflow.sources import extracts
@@ -41,6 +41,11 @@ def _current(spark: SparkSession, root: str, columns: list[str], load_order: boo
     return current_actions(spark, root, columns=columns, load_order=load_order)
 
 
+def _with_copies(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Current rows, stored copies included, for jobs whose result copies cannot change."""
+    return current_actions(spark, root, columns=columns, load_order=False, copies=True)
+
+
 STATE, NAME, CITY, CFDA, UEI = "recipient_state_code", "recipient_name", "recipient_city_name", "cfda_number", "recipient_uei"
 SUB_AGENCY = "awarding_sub_agency_name"
 # Columns read by each family of jobs.
@@ -59,7 +64,7 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 def award_first_obligation(spark: SparkSession, root: str) -> DataFrame:
     """Each award's first fiscal year and earliest date with a positive obligation."""
-    return awards.award_first_obligation(_current(spark, root, [AWARD, OB, FY, ACTION_DATE], load_order=False))
+    return awards.award_first_obligation(_with_copies(spark, root, [AWARD, OB, FY, ACTION_DATE]))
 
 
 def award_status(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +255,7 @@ def award_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def awards_per_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     """Distinct awards with actions in each fiscal year."""
-    return ledger.awards_per_fiscal_year(_current(spark, root, [FY, AWARD], load_order=False))
+    return ledger.awards_per_fiscal_year(_with_copies(spark, root, [FY, AWARD]))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -392,8 +397,8 @@ CURRENT_ROW_COLUMNS = [
 
 
 def current_delivery_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve re-deliveries and store the result as the yearly table, partitioned by fiscal year."""
-    rows = _current(spark, root, CURRENT_ROW_COLUMNS, load_order=False)
+    """Resolve re-deliveries and store whole rows as the yearly table, partitioned by fiscal year; returns the main columns."""
+    rows = current_actions(spark, root, load_order=False)
     path = new_table_dir(spark, "current_delivery_rows")
     rows.write.mode("overwrite").partitionBy(FY).parquet(path)
     stored = spark.read.parquet(path).withColumn(FY, F.col(FY).cast("int"))
@@ -421,15 +426,18 @@ def award_summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_year_partition(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every finished transaction delivery to a yearly table, each replacing its request and year."""
+    """Apply every finished transaction delivery to a yearly table, each replacing its request and year.
+
+    A delivery without rows leaves its request and year empty.
+    """
     actions = read_table(spark, root, "award_actions")
     deliveries = read_table(spark, root, "deliveries")
     fin = deliveries.where((F.col("status") == "finished") & (F.col("download_type") == TRANSACTIONS))
     tags = broadcast_if_small(fin.select("delivery_id", "extract_request", "received_at"))
     rows = dedupe_stored_copies(actions.join(tags, "delivery_id"))
     table = new_table_dir(spark, "award_actions_yearly")
-    replace_year_partitions(spark, rows, table)
-    stored = spark.read.parquet(table).withColumn(FY, F.col(FY).cast("int"))
+    replace_year_partitions(spark, rows, table, arrivals=fin)
+    stored = storage.current_partition_rows(spark, table).withColumn(FY, F.col(FY).cast("int"))
     return stored.select("delivery_id", "row_seq", FY, AWARD, OB)
 
 
@@ -529,6 +537,12 @@ LISTING_SCHEMA = T.StructType(
         T.StructField(FY, T.IntegerType()),
     ]
 )
+# What the ledger needs of an exported listing.
+EXPORTED_LISTING = [
+    *LISTING_SCHEMA,
+    *[T.StructField(c, T.StringType()) for c in (CITY, STATE, SUB_AGENCY)],
+    T.StructField("total_outlayed_amount_for_overall_award", T.DecimalType(18, 2)),
+]
 
 
 def read_report_json(spark: SparkSession, root: str) -> DataFrame:
@@ -563,15 +577,24 @@ def report_sections(spark: SparkSession, root: str, as_of: str = AS_OF) -> dict[
         "money_expiration": awards.money_expiration(life_max),
         "deobligation_analysis": reports.deobligation_by_year(cur),
         "outlay_progression": reports.outlay_progression(cur),
-        "transactions": reports.transaction_listing(cur),
+        "transactions": reports.classify_transactions(reports.transaction_listing(cur)),
     }
 
 
+def exported_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The award ledger rebuilt from an exported ``transactions`` section."""
+    schema = T.StructType([T.StructField("position", T.LongType()), *EXPORTED_LISTING])
+    rows = storage.read_report_json(spark, path, schema)
+    # The listing runs from the latest row to the earliest.
+    order = F.lit(1 << 62) - F.col("position")
+    return ledger.award_ledger(rows.withColumns({ACTION_DATE: F.col(ACTION_DATE).cast("date"), LOAD_ORD: order}))
+
+
 def build_report_bundle(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Write every dashboard section plus metadata as typed JSON; returns one row per written dataset."""
     sections = report_sections(spark, root, as_of)
     years = [r[0] for r in sections["summary"].select(F.explode("fiscal_years")).collect()]
-    label = f"FY{min(years)}-FY{max(years)}" if years else ""
+    label = ", ".join(f"FY{y}" for y in sorted(years))
     metadata = {
         "generated_at": _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "source": "award_actions",
@@ -602,7 +625,7 @@ def export_report_json_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_unique_awards_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct awards per recipient state."""
-    return approx.unique_awards_by_state(_current(spark, root, [STATE, AWARD], load_order=False))
+    return approx.unique_awards_by_state(_with_copies(spark, root, [STATE, AWARD]))
 
 
 def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
@@ -612,7 +635,7 @@ def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -
 
 def recipient_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Recipient ids linked through shared normalised names, with their cluster."""
-    return entities.recipient_name_clusters(_current(spark, root, [UEI, NAME], load_order=False))
+    return entities.recipient_name_clusters(_with_copies(spark, root, [UEI, NAME]))
 
 
 # ---------------------------------------------------------------------------
@@ -623,6 +646,7 @@ def _streaming_reports(spark: SparkSession, root: str, product: str) -> Streamin
     state_dir = new_table_dir(spark, "streaming_reports")
     handler = StreamingReports(spark, state_dir, read_table(spark, root, "deliveries"), (product,))
     run_available(stream_table(spark, root, "award_actions"), state_dir, handler.on_batch)
+    handler.catch_up()
     return handler
 
 

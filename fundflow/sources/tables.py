@@ -104,12 +104,14 @@ def with_load_order(rows: DataFrame, max_files: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def current_actions(
-    spark: SparkSession, root: str, columns: list[str] | None = None, load_order: bool = True
+    spark: SparkSession, root: str, columns: list[str] | None = None, load_order: bool = True, copies: bool = False
 ) -> DataFrame:
     """Current transaction rows: newest delivery per request and year, stored copies once.
 
     ``columns`` names the columns a job reads (all when None); with
     ``load_order`` the rows also carry ``load_ord`` (see ``with_load_order``).
+    ``copies`` leaves stored copies in, which saves a shuffle of all rows where
+    they cannot change the result (minima, distinct values).
     """
     actions = read_table(spark, root, "award_actions")
     deliveries = read_table(spark, root, "deliveries")
@@ -118,6 +120,8 @@ def current_actions(
         rows = with_load_order(rows)
         if columns is not None:
             columns = [*columns, LOAD_ORD]
+    if copies:
+        return rows if columns is None else rows.select(*columns)
     return dedupe_stored_copies(rows, columns)
 
 

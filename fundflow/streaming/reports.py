@@ -146,11 +146,28 @@ class StreamingReports:
         self.series_path = os.path.join(state_dir, "monthly_series")
         self.totals_path = os.path.join(state_dir, "summary_totals")
         self.ledger_path = os.path.join(state_dir, "award_ledger")
+        self.counted_path = os.path.join(state_dir, "counted_deliveries")
 
     def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
         ids = self.state.absorb(batch)
-        if not ids:
-            return
+        if ids:
+            self.publish(ids)
+
+    def catch_up(self) -> None:
+        """Rebuild the results if the delivery log has since changed which deliveries count."""
+        if exists(self.spark, self.state.rows_path) and not self.newly_counted(self.state.current_ids()).isEmpty():
+            self.publish([])
+
+    def newly_counted(self, current: DataFrame) -> DataFrame:
+        """Deliveries that count now but did not when the results were stored, or the reverse."""
+        if not exists(self.spark, os.path.join(self.counted_path, "_SUCCESS")):
+            return self.state.deliveries.select("delivery_id").distinct()
+        counted = self.spark.read.parquet(self.counted_path)
+        return current.subtract(counted).union(counted.subtract(current))
+
+    def publish(self, ids: list[int]) -> None:
+        """Store the results anew after rows of the deliveries ``ids`` arrived."""
+        current = checkpointed(self.state.current_ids())
         if "series" in self.products:
             self.monthly.refresh(ids)
             monthly_combine(self.monthly.current()).write.mode("overwrite").parquet(self.series_path)
@@ -159,22 +176,27 @@ class StreamingReports:
             totals_combine(self.totals.current()).write.mode("overwrite").parquet(self.totals_path)
         if "ledger" in self.products:
             self.ledger_parts.refresh(ids)
-            self.upsert_ledger(ids)
+            arrived = self.spark.createDataFrame([(i,) for i in ids], "delivery_id long")
+            self.upsert_ledger(self.newly_counted(current).union(arrived).distinct())
+        current.write.mode("overwrite").parquet(self.counted_path)
 
-    def upsert_ledger(self, ids: list[int]) -> None:
-        """Merge the awards touched by ``ids`` (and by the deliveries they supersede) into the ledger.
+    def upsert_ledger(self, changed: DataFrame) -> None:
+        """Merge the awards with rows in the ``changed`` deliveries into the ledger.
 
         The ledger is stored in hash buckets of the award id; only buckets of
         touched awards are rewritten, with their other awards carried over.
-        Awards left without any current row are deleted.
+        An award left without any current row is stored with a count of 0, so
+        that its bucket is rewritten even when nothing else is in it; readers
+        do not see such awards.
         """
         parts = self.spark.read.parquet(self.ledger_parts.path)
-        touched_deliveries = broadcast_if_small(self.state.siblings(ids))
-        touched = parts.join(touched_deliveries, "delivery_id", "left_semi").select(AWARD).distinct()
+        touched = parts.join(broadcast_if_small(changed), "delivery_id", "left_semi").select(AWARD).distinct()
         touched = touched.withColumn("_bucket", _bucket())
         keys = touched.select(F.col(AWARD).alias("_a"))
         current = self.ledger_parts.current()
-        fresh = ledger_combine(current.join(keys, current[AWARD].eqNullSafe(F.col("_a")), "left_semi"))
+        current = current.join(keys, current[AWARD].eqNullSafe(F.col("_a")), "left_semi")
+        no_rows = touched.select(AWARD, F.lit(0).cast("long").alias("transaction_count"))
+        fresh = ledger_combine(current.unionByName(no_rows, allowMissingColumns=True))
         fresh = fresh.withColumn("_bucket", _bucket())
         merged = fresh
         if exists(self.spark, self.ledger_path):
@@ -195,4 +217,4 @@ class StreamingReports:
         return self.spark.read.parquet(self.totals_path)
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self.ledger_path).drop("_bucket")
+        return self.spark.read.parquet(self.ledger_path).where("transaction_count > 0").drop("_bucket")

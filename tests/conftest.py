@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -47,6 +48,24 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def emptied(spark, sf0001) -> str:
+    """Tables whose log ends with a made-up delivery that replaces a request's year by no rows at all."""
+    from fundflow.sources.storage import new_table_dir
+    from fundflow.sources.tables import newest_deliveries, read_table
+
+    root = new_table_dir(spark, "test_emptied")
+    log = read_table(spark, sf0001, "deliveries")
+    actions = read_table(spark, sf0001, "award_actions")
+    replaced = newest_deliveries(log).join(actions, "delivery_id", "left_semi").agg(F.max("delivery_id")).scalar()
+    later = log.where(F.col("delivery_id") == replaced).withColumns(
+        {"delivery_id": F.lit(10**9).cast("long"), "received_at": F.col("received_at") + F.expr("interval 1 day")}
+    )
+    log.unionByName(later).write.parquet(f"{root}/deliveries.parquet")
+    actions.write.parquet(f"{root}/award_actions.parquet")
+    return root
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""

@@ -65,6 +65,15 @@ def test_report_bundle_writes_every_section(spark, sf0001):
     assert Decimal(str(summary.net_obligations)).quantize(Decimal("0.01")) == expected.net_obligations
     n_tx = spark.read.json(written["transactions"]).count()
     assert n_tx == jobs.transaction_listing(spark, sf0001).count()
+    assert set(meta.label.split(", ")) == {f"FY{y}" for y in meta.fiscal_years}
+    assert "transaction_type" in spark.read.json(written["transactions"]).columns
+    assert spark_rows(jobs.exported_ledger(spark, written["transactions"])) == spark_rows(jobs._ledger(spark, sf0001))
+
+
+def test_delivery_without_rows_empties_its_year(spark, emptied):
+    cur = current_actions(spark, emptied, load_order=False)
+    stored = jobs.write_year_partition(spark, emptied)
+    assert spark_rows(stored) == spark_rows(cur.select(*stored.columns))
 
 
 def _money_text(x):

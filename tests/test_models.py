@@ -50,6 +50,50 @@ def test_risk_scores_cover_recent_cohorts(cur):
     assert bad.count() == 0
 
 
+def test_risk_model_learns_a_planted_pattern(spark):
+    # Made-up awards: one programme takes most of its money back a year later.
+    awards = spark.range(800).selectExpr(
+        "concat('A', id) as award_id_fain",
+        "cast(2019 + id % 5 as int) as cohort",
+        "if(id % 3 = 0, '10.868', '10.900') as cfda_number",
+        "id % 7 = 0 as odd_one",
+    )
+    rows = awards.selectExpr(
+        "award_id_fain",
+        "cfda_number",
+        "explode(array(0, 1)) as later",
+        "cohort + later as fiscal_year",
+        "cast(if(later = 0, 100, if((cfda_number = '10.868') != odd_one, -50, 10)) as decimal(18,2)) as federal_action_obligation",
+        "make_date(cohort + later, 3, 1) as action_date",
+        "make_date(cohort, 3, 1) as period_of_performance_start_date",
+        "make_date(cohort + 3, 3, 1) as period_of_performance_current_end_date",
+        "'04' as award_type_code",
+        "'IA' as recipient_state_code",
+        "'Office' as awarding_sub_agency_name",
+        "cast(later as long) as load_ord",
+    )
+    features = models.award_features(rows)
+    model = models.train_risk_model(features, 2021)
+    assert models.holdout_auc(model, features.where("initial_obligation_fy > 2021")) > 0.75
+
+
+def test_forecast_of_hand_worked_awards(spark):
+    # Made-up awards: T paid 20, 50, then 80 % of its money; P has been paid once, U not at all.
+    rows = spark.createDataFrame(
+        [("T", 2020, 100, 20), ("T", 2021, 0, 50), ("T", 2022, 0, 80), ("P", 2023, 200, 10), ("U", 2023, 200, None)],
+        "award_id_fain string, fiscal_year int, ob int, ol int",
+    ).selectExpr(
+        "award_id_fain",
+        "fiscal_year",
+        "cast(ob as decimal(18,2)) as federal_action_obligation",
+        "cast(ol as decimal(18,2)) as total_outlayed_amount_for_overall_award",
+        "date'2024-12-31' as period_of_performance_current_end_date",
+        "cast(fiscal_year as long) as load_ord",
+    )
+    got = {r.award_id_fain: float(r.forecast_outlay) for r in models.outlay_forecast(rows, "2024-01-01", 2021, 2022).collect()}
+    assert got == {"P": 10 * 2.5 * 1.6, "U": 200 * 0.8}
+
+
 def test_features_use_first_year_rows_only(cur):
     feats = {r.award_id_fain: r for r in models.award_features(cur).collect()}
     first = (

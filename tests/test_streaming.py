@@ -70,6 +70,51 @@ def test_incremental_ingest_equals_batch_ingest(spark, sf0001):
     assert spark_rows(handler.stored()) == spark_rows(batch)
 
 
+def test_results_follow_the_delivery_log(spark, sf0001, emptied):
+    actions = read_table(spark, sf0001, "award_actions")
+    log = read_table(spark, sf0001, "deliveries")
+    state = new_table_dir(spark, "test_log")
+    # The rows land while half of the deliveries are not logged yet.
+    StreamingReports(spark, state, log.where("delivery_id % 2 = 0")).on_batch(actions, 0)
+    for root in (sf0001, emptied):
+        handler = StreamingReports(spark, state, read_table(spark, root, "deliveries"))
+        handler.catch_up()
+        cur = current_actions(spark, root)
+        assert spark_rows(handler.series()) == spark_rows(reports.monthly_series(cur))
+        assert handler.summary().first().total_transactions == reports.summary_totals(cur).first().total_transactions
+        assert spark_rows(handler.ledger().select(*LEDGER_COLS)) == spark_rows(ledger.award_ledger(cur).select(*LEDGER_COLS))
+
+
+def test_award_alone_in_its_bucket_is_deleted(spark):
+    # Made-up deliveries: the second replaces the only award by nothing.
+    log = spark.createDataFrame(
+        [(1, "R", 2023, "prime_transactions", "finished", "2023-01-01"), (2, "R", 2023, "prime_transactions", "finished", "2023-02-01")],
+        "delivery_id long, extract_request string, fiscal_year int, download_type string, status string, received_at string",
+    ).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    rows = spark.sql(
+        "select 1L delivery_id, 1L row_seq, 'A' award_id_fain, date'2023-01-01' action_date, 2023 fiscal_year, 'f' source_file,"
+        " 5.00BD federal_action_obligation, 1.00BD total_outlayed_amount_for_overall_award"
+    )
+    state = new_table_dir(spark, "test_bucket")
+    handler = StreamingReports(spark, state, log.where("delivery_id = 1"), ("ledger",))
+    handler.on_batch(rows, 0)
+    assert handler.ledger().count() == 1
+    handler = StreamingReports(spark, state, log, ("ledger",))
+    handler.catch_up()
+    assert handler.ledger().count() == 0
+
+
+def test_files_that_land_before_their_log_entry_are_stored(spark, sf0001):
+    files = read_table(spark, sf0001, "extract_files")
+    log = read_table(spark, sf0001, "deliveries")
+    table = new_table_dir(spark, "test_early_files")
+    ExtractIngest(spark, log.where("delivery_id % 2 = 0"), table).on_batch(files, 0)
+    handler = ExtractIngest(spark, log, table)
+    handler.catch_up()
+    batch = ingest.ingest_yearly_extracts(spark, files, log, new_table_dir(spark, "test_early_batch"))
+    assert spark_rows(handler.stored()) == spark_rows(batch)
+
+
 def _land_by_delivery(df, path, ids):
     for i in ids:
         df.where(F.col("delivery_id") == i).coalesce(1).write.mode("append").parquet(path)
