@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.sources.storage import checkpointed
+from fundflow.sources.storage import stored
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -28,18 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
     edges = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    edges = checkpointed(edges)
+    edges = stored(edges, "components")
     before, now = None, _fingerprint(edges)
     while now != before and now[0]:
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
             edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
-        least = checkpointed(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")))
+        least = stored(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "components")
         large = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-        large = checkpointed(large.distinct())
-        least = checkpointed(large.groupBy("high").agg(F.min("low").alias("least")))
+        large = stored(large.distinct(), "components")
+        least = stored(large.groupBy("high").agg(F.min("low").alias("least")), "components")
         small = large.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges = checkpointed(small.union(least.select("high", "least")).distinct())
+        edges = stored(small.union(least.select("high", "least")).distinct(), "components")
         before, now = now, _fingerprint(edges)
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)

@@ -41,8 +41,11 @@ BRIEF_COLUMNS = [
 ]
 
 
-def award_ledger(rows: DataFrame) -> DataFrame:
-    """Roll current rows up to one row per award id (null ids together)."""
+def award_ledger(rows: DataFrame, **counts: Column) -> DataFrame:
+    """Roll current rows up to one row per award id (null ids together).
+
+    Each of ``counts`` adds a column: the number of the award's rows for which it is true.
+    """
     # Rows ordered by action date (null dates first), then load order: the
     # smallest key is the earliest row and the greatest key the latest one.
     key = date_then_load_key(ACTION_DATE, LOAD_ORD, nulls_first=True)
@@ -58,6 +61,7 @@ def award_ledger(rows: DataFrame) -> DataFrame:
         F.min(ACTION_DATE).alias("first_action_date"),
         F.max(ACTION_DATE).alias("last_action_date"),
         F.count(F.lit(1)).alias("transaction_count"),
+        *[F.count_if(c).alias(name) for name, c in counts.items()],
     )
     obligations = money("_ob")
     outlays = money(F.coalesce(F.col("_ol"), F.lit(0)))
@@ -76,6 +80,7 @@ def award_ledger(rows: DataFrame) -> DataFrame:
         "last_action_date",
         "transaction_count",
         pct(outlays, obligations).alias("outlay_rate"),
+        *counts,
     )
 
 

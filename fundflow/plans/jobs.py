@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, LOAD_ORD, OB, OL
-from fundflow.operators import approx, audit, awards, entities, ledger, models, profile, reports
+from fundflow.operators import approx, audit, awards, entities, ledger, models, payments, profile, projects, reports
 from fundflow.plans import ingest
 from fundflow.sources import extracts
 from fundflow.sources import storage
@@ -118,6 +118,41 @@ def approx_award_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return awards.award_size_quantiles(awards.award_lifecycle(_current(spark, root, LIFECYCLE_COLS), "last"))
 
 
+def award_end_date_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every end date an award has had, and from when to when it held."""
+    return projects.award_end_date_history(_current(spark, root, [AWARD, ACTION_DATE, END]))
+
+
+def unspent_money_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Unspent money by awarding office and the fiscal year it was obligated in."""
+    return projects.unspent_money_by_age(_current(spark, root, [AWARD, FY, OB, OL, ACTION_DATE, SUB_AGENCY]))
+
+
+def repeat_funding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Possible double funding: a recipient's awards for one project that run at the same time."""
+    columns = [UEI, AWARD, projects.DESCRIPTION, projects.START, END, OB]
+    return projects.repeat_funding_groups(_current(spark, root, columns, load_order=False))
+
+
+# ---------------------------------------------------------------------------
+# Payments
+# ---------------------------------------------------------------------------
+
+def _payments(spark: SparkSession, root: str) -> DataFrame:
+    return payments.current_payments(read_table(spark, root, "award_payments"))
+
+
+def month_end_open_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Money obligated and paid per month, and what is still open at each month's end."""
+    rows = _current(spark, root, [AWARD, OB, ACTION_DATE], load_order=False)
+    return payments.month_end_open_balance(rows, _payments(spark, root))
+
+
+def obligation_payment_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How long obligated money waits until it is paid, per fiscal year of the obligation."""
+    return payments.obligation_payment_lag(_current(spark, root, [AWARD, FY, OB, ACTION_DATE]), _payments(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Dashboard reports
 # ---------------------------------------------------------------------------
@@ -542,6 +577,7 @@ EXPORTED_LISTING = [
     *LISTING_SCHEMA,
     *[T.StructField(c, T.StringType()) for c in (CITY, STATE, SUB_AGENCY)],
     T.StructField("total_outlayed_amount_for_overall_award", T.DecimalType(18, 2)),
+    T.StructField("transaction_type", T.StringType()),
 ]
 
 
@@ -581,29 +617,45 @@ def report_sections(spark: SparkSession, root: str, as_of: str = AS_OF) -> dict[
     }
 
 
-def exported_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The award ledger rebuilt from an exported ``transactions`` section."""
+def exported_ledger(spark: SparkSession, path: str, **counts: Column) -> DataFrame:
+    """The award ledger rebuilt from an exported ``transactions`` section, with ``counts`` of its records."""
     schema = T.StructType([T.StructField("position", T.LongType()), *EXPORTED_LISTING])
     rows = storage.read_report_json(spark, path, schema)
     # The listing runs from the latest row to the earliest.
     order = F.lit(1 << 62) - F.col("position")
-    return ledger.award_ledger(rows.withColumns({ACTION_DATE: F.col(ACTION_DATE).cast("date"), LOAD_ORD: order}))
+    return ledger.award_ledger(rows.withColumns({ACTION_DATE: F.col(ACTION_DATE).cast("date"), LOAD_ORD: order}), **counts)
+
+
+def exported_listing_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the transaction listing with its metadata, then build the award lookup from those files alone."""
+    rows = _current(spark, root, reports.LISTING_COLUMNS)
+    listing = checkpointed(reports.classify_transactions(reports.transaction_listing(rows)))
+    years = [r[0] for r in listing.select(FY).distinct().collect()]
+    out = new_table_dir(spark, "listing")
+    paths = export_report_json(spark, {"transactions": listing}, out, _metadata(years))
+    kinds = {"obligation_count": "Obligation", "deobligation_count": "Deobligation", "zero_count": "Zero"}
+    counts = {name: F.col("transaction_type") == kind for name, kind in kinds.items()}
+    return exported_ledger(spark, paths["transactions"], **counts).select(
+        AWARD, NAME, CITY, STATE, SUB_AGENCY, "fiscal_years_text", "obligations", "outlays", *counts
+    )
 
 
-def build_report_bundle(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Write every dashboard section plus metadata as typed JSON; returns one row per written dataset."""
-    sections = report_sections(spark, root, as_of)
-    years = [r[0] for r in sections["summary"].select(F.explode("fiscal_years")).collect()]
-    label = ", ".join(f"FY{y}" for y in sorted(years))
-    metadata = {
+def _metadata(years: list[int], **more) -> dict:
+    return {
         "generated_at": _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "source": "award_actions",
         "fiscal_years": years,
-        "label": label,
-        "as_of": as_of,
+        "label": ", ".join(f"FY{y}" for y in sorted(years)),
+        **more,
     }
+
+
+def build_report_bundle(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Write every dashboard section plus metadata as typed JSON; returns one row per written dataset."""
+    sections = report_sections(spark, root, as_of)
+    years = [r[0] for r in sections["summary"].select(F.explode("fiscal_years")).collect()]
     out = new_table_dir(spark, "report_bundle")
-    paths = export_report_json(spark, sections, out, metadata)
+    paths = export_report_json(spark, sections, out, _metadata(years, as_of=as_of))
     return spark.createDataFrame(sorted(paths.items()), "section string, path string")
 
 

@@ -60,6 +60,18 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "fundflow", name, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own in the shared folder and return it as read from there.
+
+    Like a checkpoint this cuts the lineage and survives lost executors. It takes one pass, and
+    Spark knows the table's size afterwards: it packs small files into few tasks and picks joins
+    accordingly. The table stays until someone deletes it.
+    """
+    path = new_table_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _markers_path(table: str) -> str:
     return table.rstrip("/") + "__deliveries"
 

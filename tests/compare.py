@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["award_actions", "award_summaries", "extract_files", "deliveries", "programs"]
+TABLES = ["award_actions", "award_summaries", "extract_files", "deliveries", "programs", "award_payments"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
