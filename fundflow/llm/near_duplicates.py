@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from fundflow.llm.shingles import BITS, level_keys, parity_bits, shingles, similar
 from fundflow.operators.graph import connected_components
-from fundflow.sources.storage import broadcast_if_small, checkpointed, new_table_dir
+from fundflow.sources.storage import broadcast_if_small, stored
 
 PERCENT = 75
 
@@ -62,7 +62,7 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent
     possible = (distance * (100 + percent) <= total * (100 - percent)) & (
         100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     )
-    met = checkpointed(met.where(possible).select("a", "b"))
+    met = stored(met.where(possible).select("a", "b"), "pairs")
     wanted = broadcast_if_small(met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = texts.join(wanted, "doc_id", "left_semi")
     read = met.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
@@ -82,19 +82,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     whose text is the one with the smallest digest, though each gets its own row. A row
     without an id is in no group. An empty table gives an empty result. Other columns are not read.
     """
-    spark = docs.sparkSession
-    path = new_table_dir(spark, "sketches")
-    sketch_documents(docs).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = stored(sketch_documents(docs), "sketches")
     filled = sketches.where("n > 0 and doc_id is not null")
-    equal = checkpointed(filled.groupBy("set1", "set2", "n").agg(F.min("doc_id").alias("first")))
+    equal = stored(filled.groupBy("set1", "set2", "n").agg(F.min("doc_id").alias("first")), "classes")
     classes = filled.join(equal.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     keys = classes.select(F.col("doc_id").alias("member"), F.explode("keys").alias("key"))
-    shared = checkpointed(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
-    members = checkpointed(keys.join(shared, "key"))
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "bucket_sizes")
+    members = stored(keys.join(shared, "key"), "buckets")
     weight = members.groupBy("member").agg(F.sum("size").alias("weight"))
-    members = checkpointed(members.join(weight, "member").select("key", "member", "weight", F.col("member").alias("group")))
+    members = stored(members.join(weight, "member").select("key", "member", "weight", F.col("member").alias("group")), "buckets")
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     links, groups, lot = None, None, 0
@@ -105,7 +102,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             F.min(F.struct(F.xxhash64(F.lit(lot), "key", "member"), *who)).alias("drawn"),
         )
         both = F.array(*[F.struct(f"{p}.member", f"{p}.group") for p in ("central", "drawn")])
-        pivots = checkpointed(pivots.select("key", both.alias("pivots")))
+        pivots = stored(pivots.select("key", both.alias("pivots")), "pivots")
         pairs = (
             members.join(pivots, "key")
             .select("member", "group", F.explode(F.array_distinct("pivots")).alias("pivot"))
@@ -113,15 +110,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .select(F.least("member", "pivot.member").alias("a"), F.greatest("member", "pivot.member").alias("b"))
             .distinct()
         )
-        found = checkpointed(linked_pairs(pairs, classes, texts, percent))
+        found = stored(linked_pairs(pairs, classes, texts, percent), "links")
         if found.isEmpty():
             break
-        groups = checkpointed(connected_components(found if links is None else links.union(found)))
+        groups = stored(connected_components(found if links is None else links.union(found)), "groups")
         links = groups.select("node", "component")
         members = members.drop("group").join(links.toDF("member", "group"), "member", "left")
         members = members.withColumn("group", F.coalesce("group", "member"))
         open_keys = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = checkpointed(members.join(checkpointed(open_keys.select("key")), "key"))
+        members = stored(members.join(stored(open_keys.select("key"), "open_buckets"), "key"), "buckets")
         lot += 1
 
     result = sketches.join(equal, ["set1", "set2", "n"], "left")
