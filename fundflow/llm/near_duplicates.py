@@ -7,8 +7,10 @@ that most other classes share blocks with (the original that copies were made fr
 drawn by lot. Size and a short bit sketch rule out most pairs before any text is read, and
 the rest are compared exactly.
 
-Buckets whose members are all connected are done. The others go on with new lots, until a
-whole round finds no further link.
+In the first round all buckets draw from one order of the classes, so that the many buckets
+of a large group agree on whom to compare with, and its members meet few others. Buckets whose
+members are all connected are then done. The others go on, each with lots of its own, until a
+whole such round finds no further link.
 """
 
 from __future__ import annotations
@@ -99,7 +101,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         who = [F.col("member").alias("member"), F.col("group").alias("group")]
         pivots = members.groupBy("key").agg(
             F.max(F.struct("weight", -F.col("member"), *who)).alias("central"),
-            F.min(F.struct(F.xxhash64(F.lit(lot), "key", "member"), *who)).alias("drawn"),
+            F.min(F.struct(F.xxhash64(F.lit(lot), F.col("key") if lot else F.lit(0), "member"), *who)).alias("drawn"),
         )
         both = F.array(*[F.struct(f"{p}.member", f"{p}.group") for p in ("central", "drawn")])
         pivots = stored(pivots.select("key", both.alias("pivots")), "pivots")
@@ -111,14 +113,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .distinct()
         )
         found = stored(linked_pairs(pairs, classes, texts, percent), "links")
-        if found.isEmpty():
+        if not found.isEmpty():
+            groups = stored(connected_components(found if links is None else links.union(found)), "groups")
+            links = groups.select("node", "component")
+            members = members.drop("group").join(links.toDF("member", "group"), "member", "left")
+            members = members.withColumn("group", F.coalesce("group", "member"))
+            open_keys = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+            members = stored(members.join(stored(open_keys.select("key"), "open_buckets"), "key"), "buckets")
+        elif lot:
             break
-        groups = stored(connected_components(found if links is None else links.union(found)), "groups")
-        links = groups.select("node", "component")
-        members = members.drop("group").join(links.toDF("member", "group"), "member", "left")
-        members = members.withColumn("group", F.coalesce("group", "member"))
-        open_keys = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = stored(members.join(stored(open_keys.select("key"), "open_buckets"), "key"), "buckets")
         lot += 1
 
     result = sketches.join(equal, ["set1", "set2", "n"], "left")
