@@ -9,8 +9,10 @@ the rest are compared exactly.
 
 In the first round all buckets draw from one order of the classes, so that the many buckets
 of a large group agree on whom to compare with, and its members meet few others. Buckets whose
-members are all connected are then done. The others go on, each with lots of its own, until a
-whole such round finds no further link.
+members are all connected are then done. Those too large for one task go on, each with lots of
+its own, until a whole such round finds no further link. Whatever is still unconnected then is
+compared in full: each open bucket is cut into parts, and each pair of parts is a task of its
+own that returns only the links it finds.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ from fundflow.operators.graph import connected_components
 from fundflow.sources.storage import broadcast_if_small, stored
 
 PERCENT = 75
+# Shingles in a part of a bucket; a member counts as so many more than it has.
+PART = 1 << 21
+MEMBER = 1 << 10
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -73,6 +79,69 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent
     return read.where(_alike("text_a", "text_b", F.lit(percent))).select("a", "b")
 
 
+def links_between(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links from left to right members (``member, group, set``), as few as connect all groups that have any."""
+    sets = [np.frombuffer(s, np.uint64) for s in right["set"]]
+    sizes = np.array([len(s) for s in sets])
+    everything, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(everything, kind="stable")
+    everything, owner = everything[order], owner[order]
+    names, group = np.unique(np.concatenate([left["group"], right["group"]]), return_inverse=True)
+    now, members = np.arange(len(names)), right["member"].to_numpy()
+    of_left, of_right = group[: len(left)], group[len(left) :]
+    out = []
+    for member, own, s in zip(left["member"], of_left, left["set"], strict=True):
+        s = np.frombuffer(s, np.uint64)
+        first, last = np.searchsorted(everything, s), np.searchsorted(everything, s, side="right")
+        times = last - first
+        places = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        both = np.bincount(owner[places], minlength=len(sets))
+        near = np.flatnonzero((100 * both >= percent * (len(s) + sizes - both)) & (now[of_right] != now[own]))
+        met, one_each = np.unique(now[of_right[near]], return_index=True)
+        out += [(member, other) for other in members[near[one_each]]]
+        now[np.isin(now, met)] = now[own]
+    return out
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all groups with near members in a common bucket.
+
+    ``members`` are ``key, member, n, group``. Members of a bucket's largest group are not compared
+    with each other, and of buckets with the same members one is enough. Pairs that are alone in
+    their bucket must have been compared before.
+    """
+    groups = members.groupBy("key", "group").agg(
+        F.count("*").alias("members"),
+        F.sum(F.col("n") + MEMBER).alias("volume"),
+        *[F.sum(F.xxhash64("member", F.lit(i)) % (1 << 40)).alias(f"digest{i}") for i in range(2)],
+    )
+    sums = [F.sum(c).alias(c) for c in ("members", "volume", "digest0", "digest1")]
+    buckets = groups.groupBy("key").agg(*sums, F.max(F.struct("volume", "group")).alias("main"))
+    buckets = buckets.where("members > 2 and volume > main.volume").dropDuplicates(["volume", "digest0", "digest1"])
+    parts = [F.ceil(v / PART).cast("int") for v in (F.col("volume") - F.col("main.volume"), F.col("volume"))]
+    buckets = stored(buckets.select("key", F.col("main.group").alias("main"), parts[0].alias("rows"), parts[1].alias("columns")), "open_buckets")
+
+    dealt = members.join(buckets, "key")
+    place = {x: F.pmod(F.xxhash64("member"), F.col(x)).cast("int") for x in ("rows", "columns")}
+    every = {x: F.explode(F.sequence(F.lit(0), F.col(x) - 1)) for x in ("rows", "columns")}
+    what = ["key", "member", "group"]
+    left = dealt.where("group != main").select(*what, F.lit(True).alias("left"), place["rows"].alias("row"), every["columns"].alias("column"))
+    right = dealt.select(*what, F.lit(False).alias("left"), every["rows"].alias("row"), place["columns"].alias("column"))
+    tasks = stored(left.union(right), "comparisons")
+
+    @F.pandas_udf("binary")
+    def set_of(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: shingles(t).tobytes())
+
+    wanted = broadcast_if_small(tasks.select(F.col("member").alias("doc_id")).distinct())
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("member"), set_of("text").alias("set")), "sets")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(links_between(rows[rows["left"]], rows[~rows["left"]], percent), columns=["a", "b"], dtype="int64")
+
+    return tasks.join(sets, "member").groupBy("key", "row", "column").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every document.
 
@@ -89,24 +158,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     equal = stored(filled.groupBy("set1", "set2", "n").agg(F.min("doc_id").alias("first")), "classes")
     classes = filled.join(equal.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
-    keys = classes.select(F.col("doc_id").alias("member"), F.explode("keys").alias("key"))
+    keys = classes.select(F.col("doc_id").alias("member"), "n", F.explode("keys").alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "bucket_sizes")
     members = stored(keys.join(shared, "key"), "buckets")
     weight = members.groupBy("member").agg(F.sum("size").alias("weight"))
-    members = stored(members.join(weight, "member").select("key", "member", "weight", F.col("member").alias("group")), "buckets")
+    members = stored(members.join(weight, "member").select("key", "member", "n", "weight", F.col("member").alias("group")), "buckets")
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    links, groups, lot = None, None, 0
+    links, groups, lot, drawing = None, None, 0, members
     while True:
         who = [F.col("member").alias("member"), F.col("group").alias("group")]
-        pivots = members.groupBy("key").agg(
+        pivots = drawing.groupBy("key").agg(
             F.max(F.struct("weight", -F.col("member"), *who)).alias("central"),
             F.min(F.struct(F.xxhash64(F.lit(lot), F.col("key") if lot else F.lit(0), "member"), *who)).alias("drawn"),
         )
         both = F.array(*[F.struct(f"{p}.member", f"{p}.group") for p in ("central", "drawn")])
         pivots = stored(pivots.select("key", both.alias("pivots")), "pivots")
         pairs = (
-            members.join(pivots, "key")
+            drawing.join(pivots, "key")
             .select("member", "group", F.explode(F.array_distinct("pivots")).alias("pivot"))
             .where("group != pivot.group")
             .select(F.least("member", "pivot.member").alias("a"), F.greatest("member", "pivot.member").alias("b"))
@@ -122,8 +191,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             members = stored(members.join(stored(open_keys.select("key"), "open_buckets"), "key"), "buckets")
         elif lot:
             break
+        large = members.groupBy("key").agg(F.sum(F.col("n") + MEMBER).alias("volume")).where(F.col("volume") > PART)
+        large = stored(large.select("key"), "large_buckets")
+        if large.isEmpty():
+            break
+        drawing = members.join(large, "key")
         lot += 1
 
+    found = stored(remaining_links(members, texts, percent), "links")
+    if not found.isEmpty():
+        groups = stored(connected_components(found if links is None else links.union(found)), "groups")
+
     result = sketches.join(equal, ["set1", "set2", "n"], "left")
     if groups is not None:
         result = result.join(groups.withColumnRenamed("node", "first"), "first", "left")

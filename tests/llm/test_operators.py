@@ -174,6 +174,17 @@ def test_near_copies_of_one_original_form_a_group(spark):
     assert {got[i][1] for i in [*range(10, 50), 90]} == {10}
 
 
+def test_near_pairs_among_pages_of_one_template_are_found(spark):
+    template, own = words(5, 23), words(6, 4 * 800)
+    texts = {}
+    for k in range(800):  # each two of the first 400 share two more words, which makes them 78 % alike; others are 66 %
+        rest = own[4 * k : 4 * k + 3]
+        start = [own[4 * (k - k % 2) + 3], f"with{k // 2}"] if k < 400 else [f"one{k}", f"two{k}"]
+        texts[k] = " ".join([*template, *start, *rest])
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {k: k - k % 2 if k < 400 else k for k in texts}
+
+
 def test_embedding_links_equal_brute_force(spark):
     r = np.random.default_rng(4)
     x = r.standard_normal((120, 16))
