@@ -15,7 +15,7 @@ from fundflow.llm.decontamination import find_passages
 from fundflow.llm.jobs import SHARDS, table
 from fundflow.llm.mixing import mix_sources
 from fundflow.llm.near_duplicates import near_duplicate_groups
-from fundflow.llm.sharding import assign_shards
+from fundflow.llm.sharding import assign_shards, slots_by_turn
 from fundflow.llm.toxicity import score_toxicity, train
 from fundflow.sources.storage import broadcast_if_small, new_table_dir
 
@@ -42,13 +42,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that interleaves their sources in steady proportions."""
-    return mix_sources(docs).orderBy("turn", "at").select(*docs.columns)
+    """Put the documents in an order that interleaves their sources in steady proportions: ``turn, at``."""
+    return mix_sources(docs).orderBy("turn", "at").drop("block")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document its shard and its slot there."""
-    return assign_shards(docs, SHARDS)
+    """Give each document its shard and its slot there; slots keep the mixed order."""
+    return slots_by_turn(assign_shards(docs, SHARDS)).drop("turn", "at")
 
 
 STAGES = [

@@ -116,3 +116,19 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         .withColumns({"shard": F.col("_shard"), "slot": F.col("_first") + F.col("_nth") - 1})
         .drop("_range", "_part", "_parts", "_nth", "_key", "_spread", "_shard", "_first")
     )
+
+
+def slots_by_turn(placed: DataFrame) -> DataFrame:
+    """Number the slots of each shard anew, from 0, in the order of ``turn, at`` that mixing gave the rows.
+
+    Rows are counted by turn and hash range first, so that no task numbers a whole shard.
+    """
+    placed = placed.withColumn("_span", F.shiftright("at", 52))
+    step = ["shard", "turn", "_span"]
+    before = Window.partitionBy("shard").orderBy("turn", "_span").rowsBetween(Window.unboundedPreceding, -1)
+    counts = checkpointed(placed.groupBy(*step).agg(F.count("*").alias("_rows")))
+    firsts = counts.select(*step, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
+    nth = F.row_number().over(Window.partitionBy(*step).orderBy("at"))
+    return placed.withColumn("_nth", nth).join(firsts, step).select(
+        *[c for c in placed.columns if c not in ("slot", "_span")], (F.col("_first") + F.col("_nth") - 1).alias("slot")
+    )

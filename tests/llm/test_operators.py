@@ -17,7 +17,7 @@ from fundflow.llm.embedding_duplicates import embedding_groups
 from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources, turns_by_source
 from fundflow.llm.near_duplicates import near_duplicate_groups
-from fundflow.llm.sharding import assign_shards
+from fundflow.llm.sharding import assign_shards, slots_by_turn
 from fundflow.llm.token_counts import count_tokens
 
 # A column whose name the operators also use inside.
@@ -118,6 +118,17 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert max(sizes) - min(sizes) <= 128
 
 
+def test_slots_follow_the_mixed_order(spark):
+    texts = {i: f"{i} " * 40 for i in range(600)} | {i: None for i in range(600, 640)}
+    docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a").otherwise("b"))
+    placed = assign_shards(mix_sources(docs, block_bytes=500), 3)
+    rows = slots_by_turn(placed).collect()
+    assert {r["doc_id"]: r["shard"] for r in rows} == {r["doc_id"]: r["shard"] for r in placed.collect()}
+    for shard in range(3):
+        own = sorted((r for r in rows if r["shard"] == shard), key=lambda r: (r["turn"], r["at"]))
+        assert [r["slot"] for r in own] == list(range(len(own)))
+
+
 def test_passages_and_proximity_matches(spark):
     item = words(7, 14)
     near = item[:4] + ["other"] + item[4:10]
