@@ -12,6 +12,8 @@ import numpy as np
 SIZE = 5
 # A sketch uses this many of its blocks, which is enough to find every near pair (see `level_keys`).
 USED = 48
+# Sets of up to so many shingles, and all that may be near to them, have single shingles as keys.
+SMALL = 64
 # Bits of the short sketch, in 64-bit words, that rules out pairs before their texts are compared.
 BITS = 8
 # White space in the sense of ASCII only.
@@ -69,21 +71,23 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def level_keys(s: np.ndarray) -> np.ndarray:
-    """One key for each used, filled block of the set's sketches; near sets share a key.
+    """Keys of a sorted set, so that two sets with a similarity of 0.75 or more share one.
 
-    Sketches have a size band each, from 2^k to 8/3 * 2^k shingles, so that any two sets with
-    a similarity of 0.75 have a band in common. There a block holds about two to five
-    shingles, and at that similarity each block is equal with a chance of a quarter or more.
-    That none of the 48 is happens to less than one pair in a million at the very threshold,
-    and to fewer as sets get closer.
+    Small sets have their lowest shingles as keys, one more than may be missing from a near
+    set. Of the shingles that two near sets share, the lowest is then a key of both, always.
+
+    Larger sets have one key for each used, filled block of their sketches. Sketches have a
+    size band each, from 2^k to 8/3 * 2^k shingles, so that any two near sets have a band in
+    common. There a block holds about one to five shingles, and at a similarity of 0.75 each
+    block is equal with a chance of a quarter or more. That none of the 48 is happens to less
+    than one pair in a million at the very threshold, and to fewer as sets get closer.
     """
     n = len(s)
-    if not n:
-        return np.empty(0, np.int64)
+    out = [s[: n // 4 + 1]] if 3 * n <= 4 * SMALL else []
     top = n.bit_length() - 1
-    out = []
-    for level in [top, top - 1] if top and 3 * n < 8 << (top - 1) else [top]:
-        blocks = max(64, 1 << max(level - 1, 0))
+    levels = [] if n <= SMALL else [top, top - 1] if 3 * n < 8 << (top - 1) else [top]
+    for level in levels:
+        blocks = max(64, 1 << (level - 1))
         block = mixed(s + np.uint64(level)) & np.uint64(blocks - 1)
         used = block < USED
         block, members = block[used].astype(np.uint8), s[used]
@@ -93,8 +97,6 @@ def level_keys(s: np.ndarray) -> np.ndarray:
             first = np.flatnonzero(np.diff(block, prepend=np.uint8(255)))
             names = mixed(block[first].astype(np.uint64) * np.uint64(64) + np.uint64(level))
             out.append(mixed(np.bitwise_xor.reduceat(members, first) ^ names))
-    if not out:
-        return s[:1].view(np.int64)
     return np.unique(np.concatenate(out)).view(np.int64)
 
 

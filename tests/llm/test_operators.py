@@ -18,6 +18,7 @@ from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.mixing import mix_sources, turns_by_source
 from fundflow.llm.near_duplicates import near_duplicate_groups
 from fundflow.llm.sharding import assign_shards, slots_by_turn
+from fundflow.llm.shingles import level_keys
 from fundflow.llm.token_counts import count_tokens
 
 # A column whose name the operators also use inside.
@@ -196,6 +197,13 @@ def test_near_pairs_among_pages_of_one_template_are_found(spark):
     assert got == {k: k - k % 2 if k < 400 else k for k in texts}
 
 
+def test_near_short_sets_always_share_a_key():
+    r = np.random.default_rng(7)
+    for n in [*range(3, 12), 30, 63, 64, 65, 84, 85, 86] * 300:
+        longer = r.integers(0, 1 << 63, n + n // 3, dtype=np.uint64)
+        assert len(np.intersect1d(level_keys(np.sort(longer[:n])), level_keys(np.sort(longer)))), n
+
+
 def test_embedding_links_equal_brute_force(spark):
     r = np.random.default_rng(4)
     x = r.standard_normal((120, 16))
