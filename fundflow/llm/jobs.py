@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.llm.alignment import alignment_report
+from fundflow.llm.bpe_encoding import encode_documents, token_number
 from fundflow.llm.decontamination import find_passages, words_covered
 from fundflow.llm.embedding_duplicates import embedding_groups
 from fundflow.llm.line_dedup import drop_repeated_lines
@@ -56,6 +58,21 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(table(spark, folder, "documents"))
 
 
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the text that they decode to."""
+    return encode_documents(table(spark, folder, "documents")).select(
+        "doc_id",
+        token_number("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common the pairs are that they form."""
+    return alignment_report(table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts per kind."""
 
