@@ -27,7 +27,7 @@ ID = np.dtype("<u4")
 # Bytes of a text that are searched for cuts at once.
 BLOCK = 1 << 20
 # Fragments whose ids are remembered in each process, and their greatest length.
-KNOWN = 500_000
+KNOWN = 300_000
 SHORT = 64
 CONTRACTIONS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
 
