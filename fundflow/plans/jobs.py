@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, LOAD_ORD, OB, OL
-from fundflow.operators import approx, audit, awards, entities, ledger, models, payments, profile, projects, reports
+from fundflow.operators import approx, audit, awards, entities, ledger, models, payments, profile, projects, reports, returns
 from fundflow.plans import ingest
 from fundflow.sources import extracts
 from fundflow.sources import storage
 from fundflow.sources.storage import checkpointed, export_report_json, new_table_dir, replace_year_partitions
 from fundflow.streaming import ingest as streaming_ingest
 from fundflow.streaming.deliveries import run_available, stream_table
+from fundflow.streaming.overdrawn import OverdrawnAwards
 from fundflow.streaming.reports import StreamingReports
 from fundflow.sources.tables import (
     TRANSACTIONS,
@@ -717,6 +718,12 @@ def streaming_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
     return _streaming_reports(spark, root, "ledger").ledger()
 
 
+def streaming_overdrawn_awards(spark: SparkSession, root: str) -> DataFrame:
+    """Awards paid more than is obligated to them, kept current by a stream over the payments table."""
+    watch = OverdrawnAwards(spark, new_table_dir(spark, "overdrawn_awards"), _current(spark, root, [AWARD, OB], load_order=False))
+    return watch.run(stream_table(spark, root, "award_payments"))
+
+
 def ingest_incremental_extracts(spark: SparkSession, root: str) -> DataFrame:
     """The extract ingest run as a restartable stream over the landing table."""
     state_dir = new_table_dir(spark, "extract_stream")
@@ -737,6 +744,14 @@ def deobligation_risk_model(
     return models.deobligation_risk(_current(spark, root, models.FEATURE_COLUMNS), last_training_cohort, first_scored_cohort)
 
 
+def returned_money_forecast(
+    spark: SparkSession, root: str, day: str = "2023-10-01", until: str = "2025-10-01", learn_from: str = "2021-10-01"
+) -> DataFrame:
+    """Money that awards running on ``day`` are expected to return before ``until``, by their payments so far."""
+    rows = _current(spark, root, returns.COLUMNS, load_order=False)
+    return returns.returned_money_forecast(rows, read_table(spark, root, "award_payments"), day, until, learn_from)
+
+
 def outlay_rate_forecast(
     spark: SparkSession,
     root: str,
