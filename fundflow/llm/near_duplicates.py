@@ -12,13 +12,14 @@ of a large group agree on whom to compare with, and its members meet few others.
 members are all connected are then done. Those too large for one task go on, each with lots of
 its own, until a whole such round finds no further link. Whatever is still unconnected then is
 compared in full: each open bucket is cut into parts, and each pair of parts is a task of its
-own that returns only the links it finds.
+own. It compares sketches as wide as the sets are large first, and reads the sets of those members
+only that may have a link.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,23 +27,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundflow.llm.shingles import BITS, level_keys, parity_bits, shingles, similar
+from fundflow.llm.shingles import BITS, folded, level_keys, parity_bits, shingles, similar, wide_bits
 from fundflow.operators.graph import connected_components
 from fundflow.sources.storage import broadcast_if_small, stored
 
 PERCENT = 75
 # Shingles in a part of a bucket; a member counts as so many more than it has.
-PART = 1 << 21
+PART = 1 << 22
 MEMBER = 1 << 10
+# Texts that are read into shingles at once.
+TEXTS = 500
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n, set1, set2, bits, keys`` of each text: its shingles' number, digest and sketches."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t) for t in batch.pop("text")]
-            yield batch.assign(
+        for batch in (b.iloc[i : i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
+            sets = [shingles(t) for t in batch["text"]]
+            yield batch[["doc_id"]].assign(
                 n=[len(s) for s in sets],
                 set1=[int(s.sum().view("int64")) if len(s) else 0 for s in sets],
                 set2=[int((s * s).sum().view("int64")) if len(s) else 0 for s in sets],
@@ -103,6 +106,25 @@ def links_between(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list
     return out
 
 
+def may_link(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which left and which right members (``group, n, sketch``) may be near one of another group on the other side."""
+    found = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    n, of = [side["n"].to_numpy() for side in (left, right)], [side["group"].to_numpy() for side in (left, right)]
+    bands = [side.groupby(side["sketch"].map(len)).indices for side in (left, right)]
+    for a_width, a in bands[0].items():
+        for b_width, b in bands[1].items():
+            if not a_width <= 2 * b_width <= 4 * a_width:  # such sizes are never near
+                continue
+            x, y = (np.frombuffer(b"".join(side["sketch"].iloc[i]), np.uint64).reshape(len(i), -1) for side, i in ((left, a), (right, b)))
+            x, y = folded(x) if a_width > b_width else x, folded(y) if b_width > a_width else y
+            for i, sketch in zip(a, x, strict=True):
+                distance = np.bitwise_count(y ^ sketch).sum(1, dtype=np.int64)
+                near = (distance * (100 + percent) <= (n[0][i] + n[1][b]) * (100 - percent)) & (of[1][b] != of[0][i])
+                found[0][i] |= near.any()
+                found[1][b] |= near
+    return found
+
+
 def remaining_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all groups with near members in a common bucket.
 
@@ -124,22 +146,32 @@ def remaining_links(members: DataFrame, texts: DataFrame, percent: int) -> DataF
     dealt = members.join(buckets, "key")
     place = {x: F.pmod(F.xxhash64("member"), F.col(x)).cast("int") for x in ("rows", "columns")}
     every = {x: F.explode(F.sequence(F.lit(0), F.col(x) - 1)) for x in ("rows", "columns")}
-    what = ["key", "member", "group"]
+    what = ["key", "member", "group", "n"]
     left = dealt.where("group != main").select(*what, F.lit(True).alias("left"), place["rows"].alias("row"), every["columns"].alias("column"))
     right = dealt.select(*what, F.lit(False).alias("left"), every["rows"].alias("row"), place["columns"].alias("column"))
     tasks = stored(left.union(right), "comparisons")
 
-    @F.pandas_udf("binary")
-    def set_of(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: shingles(t).tobytes())
+    def with_sets(tasks: DataFrame, name: str, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+        """The tasks' rows with their members' shingles in the given form."""
+
+        @F.pandas_udf("binary")
+        def formed(text: pd.Series) -> pd.Series:
+            return text.map(lambda t: form(shingles(t)))
+
+        wanted = broadcast_if_small(tasks.select(F.col("member").alias("doc_id")).distinct())
+        of = texts.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("member"), formed("text").alias(name))
+        return tasks.join(stored(of, name), "member")
 
-    wanted = broadcast_if_small(tasks.select(F.col("member").alias("doc_id")).distinct())
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("member"), set_of("text").alias("set")), "sets")
+    def hopeful(rows: pd.DataFrame) -> pd.DataFrame:
+        sides = rows[rows["left"]], rows[~rows["left"]]
+        return pd.concat([side[may] for side, may in zip(sides, may_link(*sides, percent), strict=True)])[columns]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(links_between(rows[rows["left"]], rows[~rows["left"]], percent), columns=["a", "b"], dtype="int64")
 
-    return tasks.join(sets, "member").groupBy("key", "row", "column").applyInPandas(compare, "a long, b long")
+    task, columns = ["key", "row", "column"], tasks.columns
+    tasks = stored(with_sets(tasks, "sketch", wide_bits).groupBy(*task).applyInPandas(hopeful, tasks.schema), "comparisons")
+    return with_sets(tasks, "set", np.ndarray.tobytes).groupBy(*task).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -105,3 +105,20 @@ def parity_bits(s: np.ndarray) -> np.ndarray:
     places = mixed(s + np.uint64(1 << 20)) % np.uint64(64 * BITS)
     odd = np.bincount(places.astype(np.int64), minlength=64 * BITS) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def wide_bits(s: np.ndarray) -> bytes:
+    """A parity sketch of at least two bits a shingle, so that it tells sets of any size apart.
+
+    Its number of bits is a power of two. The exclusive-or of its halves is the sketch that the
+    set has at half the width, so sketches of different widths can be compared.
+    """
+    width = max(64, 1 << (2 * len(s) - 1).bit_length()) if len(s) else 64
+    places = mixed(s + np.uint64(1 << 21)) & np.uint64(width - 1)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=width) % 2).astype(np.uint8)).tobytes()
+
+
+def folded(sketches: np.ndarray) -> np.ndarray:
+    """Sketches (one a row, in 64-bit words) at half their width."""
+    half = sketches.shape[1] // 2
+    return sketches[:, :half] ^ sketches[:, half:]
