@@ -51,6 +51,9 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return slots_by_turn(assign_shards(docs, SHARDS)).drop("turn", "at")
 
 
+# Texts fill a default row group slowly, and each writing task holds one in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near copies", drop_near_copies),
@@ -65,6 +68,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         path = new_table_dir(spark, name.replace(" ", "_"))
-        stage(spark, docs, folder).write.parquet(path)
+        stage(spark, docs, folder).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         docs = spark.read.parquet(path)
     return docs
