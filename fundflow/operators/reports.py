@@ -35,6 +35,7 @@ from fundflow.functions.exprs import (
     sum0,
 )
 from fundflow.operators.ordering import with_position
+from fundflow.sources.storage import checkpointed
 
 
 def classify_transactions(rows: DataFrame) -> DataFrame:
@@ -331,3 +332,39 @@ def transaction_listing(rows: DataFrame) -> DataFrame:
         F.col(FY).cast("int").alias(FY),
         OL,
     )
+
+
+def unusual_state_months(rows: DataFrame, limit: float = 6.0) -> DataFrame:
+    """Each state's new obligations per month beside what is usual there at that time of year.
+
+    On a log scale, a month is the median of its state's October-September year plus the state's
+    median departure from that in months of the same name. What is left is measured in the state's
+    median departure; beyond ``limit`` of these a month is unusual. Medians are not moved by the
+    unusual months themselves. Months without a row count as 0, from the first to the last month
+    of all states.
+    """
+    known = rows.where(F.col(ACTION_DATE).isNotNull() & F.col("recipient_state_code").isNotNull())
+    state = F.upper(F.trim("recipient_state_code")).alias("state")
+    sums = known.groupBy(state, F.trunc(ACTION_DATE, "month").alias("m")).agg(pos_sum(OB).alias("amount"))
+    # From here on there is one row per state and month.
+    sums = checkpointed(sums)
+    span = sums.agg(F.min("m").alias("first"), F.max("m").alias("last"))
+    months = sums.select("state").distinct().join(F.broadcast(span)).select(
+        "state", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("m")
+    )
+    y = months.join(sums, ["state", "m"], "left").withColumn("amount", money(F.coalesce("amount", F.lit(0))))
+    y = y.withColumn("y", F.log1p(F.col("amount").cast("double")))
+    of_year = Window.partitionBy("state", F.year(F.add_months("m", 3)))
+    y = y.withColumn("level", F.median("y").over(of_year))
+    y = y.withColumn("season", F.median(F.col("y") - F.col("level")).over(Window.partitionBy("state", F.month("m"))))
+    y = y.withColumn("rest", F.col("y") - F.col("level") - F.col("season"))
+    y = y.withColumn("spread", F.median(F.abs("rest")).over(Window.partitionBy("state")))
+    deviation = F.when(F.col("spread") >= 1e-9, F.col("rest") / F.col("spread"))
+    return y.select(
+        "state",
+        F.date_format("m", "yyyy-MM").alias("month"),
+        "amount",
+        F.round(F.exp(F.col("level") + F.col("season")) - 1, 2).alias("usual_amount"),
+        F.round(deviation, 2).alias("deviation"),
+        F.coalesce(F.abs(deviation) > limit, F.lit(False)).alias("unusual"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, LOAD_ORD, OB, OL
 from fundflow.operators import approx, audit, awards, entities, ledger, models, payments, profile, projects, reports, returns
-from fundflow.plans import ingest
+from fundflow.plans import ingest, register
 from fundflow.sources import extracts
 from fundflow.sources import storage
 from fundflow.sources.storage import checkpointed, export_report_json, new_table_dir, replace_year_partitions
@@ -183,6 +183,11 @@ def top_recipients(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return reports.top_recipients(_current(spark, root, [NAME, STATE, AWARD, OB, OL]), k)
 
 
+def unusual_state_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a state's new obligations stray far from what is usual there."""
+    return reports.unusual_state_months(_current(spark, root, [STATE, ACTION_DATE, OB], load_order=False))
+
+
 def year_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Awards, net obligations, outlays and rate per fiscal year, when several years exist."""
     return reports.year_comparison(_current(spark, root, [FY, AWARD, OB, OL], load_order=False))
@@ -560,6 +565,13 @@ def ingest_yearly_extracts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_yearly_extracts(spark, _files(spark, root), read_table(spark, root, "deliveries"), table)
 
 
+def award_register_from_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Store one programme's landed award summaries per year and show each award as its newest extract does."""
+    table = new_table_dir(spark, "award_summaries_yearly")
+    register.store_summaries(spark, read_table(spark, root, "award_archives"), read_table(spark, root, "deliveries"), table)
+    return register.award_register(spark, table)
+
+
 # ---------------------------------------------------------------------------
 # Report export
 # ---------------------------------------------------------------------------
@@ -681,6 +693,12 @@ def approx_unique_awards_by_state(spark: SparkSession, root: str) -> DataFrame:
     return approx.unique_awards_by_state(_with_copies(spark, root, [STATE, AWARD]))
 
 
+def approx_new_awards(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated awards that first appeared per state in every span of years, from small stored summaries."""
+    sketches = storage.stored(approx.award_sketches(_with_copies(spark, root, [STATE, AWARD, FY])), "award_sketches")
+    return approx.new_awards(sketches)
+
+
 def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Recipients holding at least ``share`` of all rows."""
     return approx.heavy_recipients(_current(spark, root, [UEI], load_order=False), share)
@@ -691,6 +709,11 @@ def recipient_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return entities.recipient_name_clusters(_with_copies(spark, root, [UEI, NAME]))
 
 
+def recipient_name_typos(spark: SparkSession, root: str) -> DataFrame:
+    """Recipient names that differ by one typing error."""
+    return entities.recipient_name_typos(_with_copies(spark, root, [NAME, AWARD]))
+
+
 # ---------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------
