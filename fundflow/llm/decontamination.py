@@ -31,6 +31,8 @@ WINDOW = 10
 REACH = 15
 # The benchmark is searched in blocks of about this many bytes, which bounds what executors hold.
 BLOCK_BYTES = 4 << 20
+# Texts that are indexed at once, which bounds what a worker holds.
+TEXTS = 500
 # Over UTF-8 bytes with A-Z lower-cased: digits, letters and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -66,9 +68,9 @@ def index_documents(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
 
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = known.value.get
-        for batch in batches:
+        for batch in (b.iloc[i : i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
             counts, found, places = [], [], []
-            for text in batch.pop("text"):
+            for text in batch["text"]:
                 words = words_of(text)
                 ids = np.fromiter((number(w, -1) for w in words), np.int32, len(words))
                 at = np.flatnonzero(ids >= 0)
@@ -76,7 +78,7 @@ def index_documents(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
                 counts.append(len(words))
                 found.append(ids[at])
                 places.append(at)
-            yield batch.assign(n_words=counts, terms=found, positions=places)
+            yield batch.drop(columns="text").assign(n_words=counts, terms=found, positions=places)
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     kind = dict(docs.dtypes)["doc_id"]
@@ -133,11 +135,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW, r
     items they come from. ``near_items`` have no more than proximity matches: all words of a
     window within ``reach`` words of its rarest one.
 
-    Null and empty texts have no words, on either side. Rows may repeat, in both tables. Empty
+    Null and empty texts have no words, on either side, and items without an id, which could not be
+    named, are left out. Rows may repeat, in both tables. Empty
     tables give no rows or no matches. Other columns are not read.
     """
     spark = docs.sparkSession
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where(F.col("text").isNotNull())
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null and text is not null")
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     counts, matches = None, None

@@ -234,3 +234,10 @@ def test_empty_tables_give_empty_results(spark):
         toxicity.score_toxicity(docs, toxicity.Model({}, 0.01)),
     ]
     assert all(r.where(F.lit(True)).isEmpty() for r in results)
+
+
+def test_items_without_an_id_are_left_out(spark):
+    item = " ".join(words(9, 12))
+    items = spark.createDataFrame([(None, item), ("named", item), (None, "only here " * 6)], "item_id string, text string")
+    got = {r["doc_id"]: r["items"] for r in find_passages(table(spark, {1: item, 2: "only here " * 6}), items).collect()}
+    assert got == {1: ["named"], 2: []}
