@@ -25,7 +25,7 @@ from fundflow.llm.lookup import looked_up
 from fundflow.sources.storage import stored
 
 # Windows whose alignment is remembered in each process, and the most tokens of each.
-KNOWN = 250_000
+KNOWN = 350_000
 SHORT = 64
 SPACE = 0x20
 PAIR_BITS = 32
