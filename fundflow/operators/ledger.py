@@ -9,6 +9,8 @@ Filters run after the rollup, so an award's totals always span all its years.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,37 @@ def facet_values(ledger: DataFrame) -> DataFrame:
     return states.unionByName(years)
 
 
+def filter_choice_counts(ledger: DataFrame, states: list[str], years: list[int], status: str) -> DataFrame:
+    """For each filter choice, how many awards it would leave under the other filters in force.
+
+    Returns ``facet, value, awards`` for every state (null kept), fiscal year and spending status
+    that an award has. A facet's own filter does not narrow its choices; an empty list or
+    status is no constraint. Each award is read once and counts towards its own few choices.
+    """
+    spent = F.when(F.col("unspent") > 0, "unspent").otherwise("fullyspent")
+    wanted = F.array(*[F.lit(int(y)) for y in years]).cast("array<int>")
+    passes = {
+        "state": F.coalesce(F.col("recipient_state_code").isin(list(states)), F.lit(False)) if states else F.lit(True),
+        "fiscal_year": F.coalesce(F.arrays_overlap("fiscal_years", wanted), F.lit(False)) if years else F.lit(True),
+        "status": spent == status if status else F.lit(True),
+    }
+    values = {
+        "state": F.array("recipient_state_code"),
+        "fiscal_year": F.col("fiscal_years").cast("array<string>"),
+        "status": F.array(spent),
+    }
+
+    def choices(facet: str) -> Column:
+        left = reduce(Column.__and__, [passed for other, passed in passes.items() if other != facet])
+        return F.transform(values[facet], lambda v: F.struct(F.lit(facet).alias("facet"), v.alias("value"), left.alias("left")))
+
+    return (
+        ledger.select(F.inline(F.concat(*[choices(facet) for facet in values])))
+        .groupBy("facet", "value")
+        .agg(F.count_if("left").alias("awards"))
+    )
+
+
 def ledger_search(ledger: DataFrame, term: str) -> DataFrame:
     """Awards whose recipient, city or award id contains ``term`` as a literal, ignoring case.
 

@@ -29,3 +29,18 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _PARTITION_SHIFT)
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("long"))
     return out.drop("_pid", "_mid", "_offset")
+
+
+def with_sum_before(df: DataFrame, order: str, amount: str, name: str) -> DataFrame:
+    """Adds the sum of ``amount`` over all rows with a smaller ``order``, a column without repeats.
+
+    Works like ``with_position``: each partition of the sorted rows adds up its own, and gets
+    the total of the partitions before it.
+    """
+    tagged = checkpointed(df.orderBy(order)).withColumn("_pid", F.spark_partition_id())
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_pid").agg(F.sum(amount).alias("_total"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    local = F.sum(amount).over(Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    summed = tagged.withColumn(name, F.coalesce(local, F.lit(0))).join(F.broadcast(offsets), "_pid")
+    return summed.withColumn(name, F.col(name) + F.col("_offset")).drop("_pid", "_offset")

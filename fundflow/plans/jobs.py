@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, END, FY, LOAD_ORD, OB, OL
-from fundflow.operators import approx, audit, awards, entities, ledger, models, payments, profile, projects, reports, returns
+from fundflow.operators import approx, audit, awards, entities, known_payments, ledger, models, payments, profile, projects, reports, returns
 from fundflow.plans import ingest, register
 from fundflow.sources import extracts
 from fundflow.sources import storage
@@ -154,6 +154,23 @@ def obligation_payment_lag(spark: SparkSession, root: str) -> DataFrame:
     return payments.obligation_payment_lag(_current(spark, root, [AWARD, FY, OB, ACTION_DATE]), _payments(spark, root))
 
 
+def payment_outlay_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Outlays in the extracts beside the dated payments known when each extract arrived."""
+    rows = _current(spark, root, [AWARD, FY, OL])
+    deliveries, paid = read_table(spark, root, "deliveries"), read_table(spark, root, "award_payments")
+    return known_payments.payment_outlay_reconcile(rows, deliveries, paid)
+
+
+def monthly_payment_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's paid total as known at its end, estimated then, and known in the end."""
+    return known_payments.monthly_payment_estimate(read_table(spark, root, "award_payments"))
+
+
+def payment_audit_sample(spark: SparkSession, root: str, interval: int = 1_000_000, start: int = 500_000) -> DataFrame:
+    """Payments to audit, drawn in proportion to money."""
+    return known_payments.payment_audit_sample(read_table(spark, root, "award_payments"), interval, start)
+
+
 # ---------------------------------------------------------------------------
 # Dashboard reports
 # ---------------------------------------------------------------------------
@@ -304,6 +321,17 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
     return ledger.facet_values(_ledger(spark, root))
 
 
+def filter_choice_counts(
+    spark: SparkSession,
+    root: str,
+    states: tuple[str, ...] = ("IA", "MN"),
+    years: tuple[int, ...] = (2022, 2023),
+    status: str = "unspent",
+) -> DataFrame:
+    """How many awards each lookup filter choice would leave under the other filters in force."""
+    return ledger.filter_choice_counts(_ledger(spark, root), list(states), list(years), status)
+
+
 def ledger_search(spark: SparkSession, root: str, term: str = "Ridge") -> DataFrame:
     """Ledger awards whose recipient, city or id contains ``term``, ignoring case."""
     return ledger.ledger_search(_ledger(spark, root), term).select(*ledger.BRIEF_COLUMNS)
