@@ -88,6 +88,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(written(of(*base)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-KINDS = ["email", "ip", "card", "phone", "login", "account"]
+KINDS = ["email", "ip", "card", "phone", "login", "account", "secret"]
 # Words that announce an account or identity number.
 CUES = ["account", "acct", "iban", "passport", "ssn"]
+# Words that announce what only its owner should know.
+SECRET_CUES = ["token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "api-key", "access_key", "private_key"]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -28,10 +30,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@")
 ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|id))?\s?[:#=]\s?([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+# The cue may be quoted itself, as in JSON; a quoted value ends at its quote, any other at white space or a separator.
+SECRET = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}(?:"([^"\s]{8,})"|'([^'\s]{8,})'|([^\s"',;]{8,}))""")
 
 Span = tuple[str, int, int]
 
 
+def spellings(cues: list[str]) -> list[str]:
+    return [w for cue in cues for w in (cue, cue.upper(), cue.capitalize())]
+
+
 @functools.cache
 def anchors() -> ahocorasick.Automaton:
     a = ahocorasick.Automaton()
@@ -40,7 +48,8 @@ def anchors() -> ahocorasick.Automaton:
         "+": ["+"],
         "0": list("0123456789"),
         "://": ["://"],
-        "cue": [w for cue in CUES for w in (cue, cue.upper(), cue.capitalize())],
+        "cue": spellings(CUES),
+        "secret": spellings(SECRET_CUES),
     }.items():
         for word in words:
             a.add_word(word, kind)
@@ -62,6 +71,11 @@ def is_account(value: str) -> bool:
     return sum(c.isdigit() for c in value) >= 4
 
 
+def is_secret(value: str) -> bool:
+    """Letters and digits together, as generated keys and most passwords have; plain words and numbers are none."""
+    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+
+
 def find_spans(text: str) -> list[Span]:
     """All ``(kind, start, end)`` in code points, end exclusive, by kind and start."""
     found: list[Span] = []
@@ -95,6 +109,9 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "://":
             if m := USER.match(text, end + 1):
                 take("login", end + 1, m.end() - 1, True)
+        elif anchor == "secret":
+            if at >= free["secret"] and (m := SECRET.match(text, end + 1)):
+                take("secret", *m.span(m.lastindex), is_secret(m[m.lastindex]))
         elif at >= free["account"] and (m := ACCOUNT.match(text, end + 1)):
             take("account", m.start(1), m.end(1), is_account(m[1]))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
@@ -120,8 +137,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, spans``: an array of ``kind, start, end`` (code points, end exclusive) for each whole text.
 
     Kinds are ``email``, ``ip`` (version 4), ``card`` (payment cards), ``phone`` (international
-    form), ``login`` (user and password inside a URL) and ``account`` (numbers announced by a
-    word such as IBAN). Spans are ordered by kind, in this order, and start. Spans of one kind
+    form), ``login`` (user and password inside a URL), ``account`` (numbers announced by a
+    word such as IBAN) and ``secret`` (tokens, keys and passwords announced by such a word). Spans are ordered by kind, in this order, and start. Spans of one kind
     never overlap; a candidate that fails its check is dropped and not tried again in part.
 
     Null and empty texts have no spans. Rows may repeat. An empty table gives an empty result.
