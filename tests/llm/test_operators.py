@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.llm import personal_data, quality, toxicity
+from fundflow.llm import personal_data, quality, sharding, toxicity
 from fundflow.llm.decontamination import find_passages, words_covered
 from fundflow.llm.embedding_duplicates import embedding_groups
 from fundflow.llm.line_dedup import drop_repeated_lines
@@ -119,6 +119,27 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert max(sizes) - min(sizes) <= 128
 
 
+@pytest.mark.parametrize("rows_per_range", [50, 1_000_000])
+def test_equal_texts_share_a_shard_unless_they_outweigh_one(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", rows_per_range)
+    texts = {i: f"text number {i // 3} with two copies" for i in range(6000)}
+    texts |= {i: None for i in range(6000, 8000)} | {i: "half a shard " * 4 for i in range(8000, 8500)}
+
+    def placed(extra):
+        rows = sharding.assign_shards(table(spark, texts | extra), 4).collect()
+        of, sizes, slots = defaultdict(set), defaultdict(int), defaultdict(list)
+        for r in rows:
+            of[r["text"]].add(r["shard"])
+            sizes[r["shard"]] += r["size"]
+            slots[r["shard"]].append(r["slot"])
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+        assert max(sizes.values()) - min(sizes.values()) <= sum(sizes.values()) / 4 / 20
+        return {text for text, shards in of.items() if len(shards) > 1}
+
+    assert placed({}) == set()
+    assert placed({i: "more than a shard " * 10 for i in range(9000, 10500)}) == {"more than a shard " * 10}
+
+
 def test_slots_follow_the_mixed_order(spark):
     texts = {i: f"{i} " * 40 for i in range(600)} | {i: None for i in range(600, 640)}
     docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a").otherwise("b"))
@@ -172,6 +193,20 @@ def test_personal_data_equals_the_plain_patterns():
         assert personal_data.find_spans(text) == want
 
 
+def test_secrets_are_found_behind_their_cues():
+    # Made-up keys and passwords.
+    found = {
+        'token = "04dbebab91ab85687d33"': "04dbebab91ab85687d33",
+        '{"API_KEY": "k3y-with.signs/1"}': "k3y-with.signs/1",
+        "Password: Winter2031!, please": "Winter2031!",
+        "secret='a1b2c3d4e5' token: next": "a1b2c3d4e5",
+    }
+    for text, value in found.items():
+        assert [(k, text[a:b]) for k, a, b in personal_data.find_spans(text)] == [("secret", value)]
+    for text in ["token: remembered always", "the password was 12345678", "pwd=12345678", "token = short1", "token"]:
+        assert personal_data.find_spans(text) == []
+
+
 def test_near_copies_of_one_original_form_a_group(spark):
     base = words(3, 200)
     texts = {0: "a b", 1: None, 2: "", 3: "A  b\n"}
