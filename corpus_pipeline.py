@@ -17,23 +17,33 @@ from fundflow.llm.mixing import mix_sources
 from fundflow.llm.near_duplicates import near_duplicate_groups
 from fundflow.llm.sharding import assign_shards, slots_by_turn
 from fundflow.llm.toxicity import score_toxicity, train
-from fundflow.sources.storage import broadcast_if_small, new_table_dir
+from fundflow.sources.storage import broadcast_if_small, new_table_dir, stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not in ``ids``; those without an id stay."""
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti")
+    return docs.join(_listed(ids), "doc_id", "left_anti")
+
+
+def _listed(ids: DataFrame) -> DataFrame:
+    """The distinct ids, worked out once."""
+    return broadcast_if_small(stored(ids.select("doc_id").distinct(), "ids"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.5 or more."""
-    scored = score_toxicity(docs, train(docs, table(spark, folder, "labels")))
-    return scored.where(F.col("toxicity.score") < 0.5).select(*docs.columns)
+    # A column of the documents may have the name of the score.
+    named = docs.withColumnRenamed("toxicity", "_toxicity")
+    scored = score_toxicity(named, train(docs, table(spark, folder, "labels")))
+    return scored.where(F.col("toxicity.score") < 0.5).select(*named.columns).withColumnRenamed("_toxicity", "toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Of each group of near copies keep the document with the smallest id, and of repeated rows one."""
+    kept = _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    repeated = _listed(docs.groupBy("doc_id").count().where("count > 1"))
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that interleaves their sources in steady proportions: ``turn, at``."""
-    return mix_sources(docs).orderBy("turn", "at").drop("block")
+    """Give the documents an order that interleaves their sources in steady proportions: ``turn, at``."""
+    return mix_sources(docs).drop("block")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
