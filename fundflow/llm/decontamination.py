@@ -47,8 +47,9 @@ class Passages:
 
     terms: dict[bytes, int] = field(default_factory=dict)
     windows: dict[tuple[int, ...], set] = field(default_factory=lambda: defaultdict(set))
-    # For the rarest word of each window: the windows, as (place of a word, word) from rare to common.
-    plans: dict[int, list[tuple[list[tuple[int, int]], tuple]]] = field(default_factory=lambda: defaultdict(list))
+    # How many documents hold each word, and the windows by their rarest word. Every worker holds these.
+    frequency: dict[int, int] = field(default_factory=dict)
+    plans: dict[int, list[tuple[int, ...]]] = field(default_factory=lambda: defaultdict(list))
 
     def add(self, item, text: str | None, length: int) -> None:
         ids = [self.terms.setdefault(w, len(self.terms)) for w in words_of(text)]
@@ -56,10 +57,15 @@ class Passages:
             self.windows[tuple(ids[start : start + length])].add(item)
 
     def plan(self, frequency: dict[int, int]) -> None:
+        """Keep the windows whose words all occur in the corpus."""
+        self.frequency = frequency
+        self.windows = {w: tuple(items) for w, items in self.windows.items() if all(term in frequency for term in w)}
         for window in self.windows:
-            places = sorted(enumerate(window), key=lambda p: (frequency.get(p[1], 0), p))
-            if all(term in frequency for term in window):
-                self.plans[places[0][1]].append((places, window))
+            self.plans[self.places(window)[0][1]].append(window)
+
+    def places(self, window: tuple[int, ...]) -> list[tuple[int, int]]:
+        """The window as (place of a word, word), from rare to common."""
+        return sorted(enumerate(window), key=lambda p: (self.frequency[p[1]], p))
 
 
 def index_documents(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
@@ -110,9 +116,10 @@ def search(passages: Passages, terms: np.ndarray, positions: np.ndarray, reach:
 
     exact, close = defaultdict(set), set()
     for rarest in ranges.keys() & passages.plans.keys():
-        for places, window in passages.plans[rarest]:
+        for window in passages.plans[rarest]:
             if any(term not in ranges for term in window):
                 continue
+            places = passages.places(window)
             starts = [p - places[0][0] for p in postings(rarest)]
             for place, term in places[1:]:
                 starts = [s for s in starts if holds(term, s + place)]
@@ -120,9 +127,9 @@ def search(passages: Passages, terms: np.ndarray, positions: np.ndarray, reach:
                     break
             items = passages.windows[window]
             for s in starts:
-                exact[s, s + len(window)] |= items
+                exact[s, s + len(window)].update(items)
             if not starts and any(all(near(t, p) for t in window) for p in postings(rarest)):
-                close |= items
+                close.update(items)
     return exact, close
 
 
