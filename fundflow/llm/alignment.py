@@ -43,9 +43,11 @@ class PieceEncoder(Fragments):
         ]
         left, right = np.arange(1 << 16) >> 8, np.arange(1 << 16) & 255
         self.cuts = (left > SPACE) & (left < 0x7F) & (right == SPACE) & certain_cuts(self.tokens)
+        self.space = self.model.piece_to_id("▁")
 
     def ids_of(self, fragment: str) -> np.ndarray:
-        return np.array(self.model.encode(fragment[1:]), ID)
+        # The model adds no space to an empty text, so the one that ends a text has to be named.
+        return np.array(self.model.encode(fragment[1:]) or [self.space], ID)
 
 
 class Windows(dict):

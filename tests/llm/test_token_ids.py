@@ -82,7 +82,7 @@ def test_ids_that_are_no_text(encoder, library):
 def test_alignment_equals_a_plain_version(spark, library):
     from sentencepiece import SentencePieceProcessor
 
-    texts = TEXTS + ["plain words once", "twice. 1234 unrelated-words"]
+    texts = TEXTS + ["plain words once", "twice. 1234 unrelated-words", "ends with a space "]
     pieces = SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
     library.encode_special_tokens = True
     alphabet = byte_alphabet()
@@ -123,7 +123,7 @@ def test_alignment_equals_a_plain_version(spark, library):
             sum(counts[p] for p in links[doc]),
             hashlib.sha256(written.encode()).hexdigest() if n_a else "",
         )
-    assert sum(n_a > 0 for n_a, _, _ in grouped.values()) >= 9
+    assert sum(n_a > 0 for n_a, _, _ in grouped.values()) >= 10
 
 
 def test_empty_tables(spark):
