@@ -426,3 +426,17 @@ def test_role_overrides_replace_name_rules(spark):
     assert {r.row_seq: (r.cfda_number, r.federal_action_obligation) for r in typed} == {1: ("10.868", None), 2: ("10.8680", None)}
     with pytest.raises(ValueError):
         X.role_index("header", "agency")
+
+
+def test_each_year_partition_is_written_by_few_tasks(spark):
+    from fundflow.sources.storage import new_table_dir, replace_year_partitions
+
+    # Made-up rows of two deliveries, spread over all tasks.
+    rows = spark.sql(
+        "select id % 2 delivery_id, id row_seq, 2023 fiscal_year, concat('R', id % 2) extract_request,"
+        " timestamp_ntz'2023-01-01 00:00:00' received_at from range(0, 400, 1, 8)"
+    )
+    table = new_table_dir(spark, "test_few_files")
+    replace_year_partitions(spark, rows, table)
+    stored = spark.read.parquet(table)
+    assert stored.count() == 400 and len(stored.inputFiles()) == 2
