@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.exprs import ACTION_DATE, AWARD, FY, OB, OL, money, month_text, neg_sum, pos_sum, sum0
-from fundflow.sources.storage import checkpointed, exists
+from fundflow.sources.storage import checkpointed, exists, overwrite_partitions
 from fundflow.sources.tables import broadcast_if_small
 from fundflow.streaming.deliveries import DeliveryState, Partials
 
@@ -149,14 +149,14 @@ class StreamingReports:
         self.counted_path = os.path.join(state_dir, "counted_deliveries")
 
     def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        ids = self.state.absorb(batch)
-        if ids:
-            self.publish(ids)
+        touched = self.state.absorb(batch, epoch_id)
+        if not touched.isEmpty():
+            self.publish(touched, epoch_id)
 
     def catch_up(self) -> None:
         """Rebuild the results if the delivery log has since changed which deliveries count."""
-        if exists(self.spark, self.state.rows_path) and not self.newly_counted(self.state.current_ids()).isEmpty():
-            self.publish([])
+        if self.state.has_rows() and not self.newly_counted(self.state.current_ids()).isEmpty():
+            self.publish()
 
     def newly_counted(self, current: DataFrame) -> DataFrame:
         """Deliveries that count now but did not when the results were stored, or the reverse."""
@@ -165,19 +165,20 @@ class StreamingReports:
         counted = self.spark.read.parquet(self.counted_path)
         return current.subtract(counted).union(counted.subtract(current))
 
-    def publish(self, ids: list[int]) -> None:
-        """Store the results anew after rows of the deliveries ``ids`` arrived."""
+    def publish(self, touched: DataFrame | None = None, epoch_id: int = 0) -> None:
+        """Store the results anew, after a batch brought rows of the deliveries ``touched`` if there are any."""
         current = checkpointed(self.state.current_ids())
+        kept = {"series": self.monthly, "totals": self.totals, "ledger": self.ledger_parts}
+        if touched is not None:
+            for product in self.products:
+                kept[product].refresh(touched, epoch_id)
         if "series" in self.products:
-            self.monthly.refresh(ids)
             monthly_combine(self.monthly.current()).write.mode("overwrite").parquet(self.series_path)
         if "totals" in self.products:
-            self.totals.refresh(ids)
             totals_combine(self.totals.current()).write.mode("overwrite").parquet(self.totals_path)
         if "ledger" in self.products:
-            self.ledger_parts.refresh(ids)
-            arrived = self.spark.createDataFrame([(i,) for i in ids], "delivery_id long")
-            self.upsert_ledger(self.newly_counted(current).union(arrived).distinct())
+            changed = self.newly_counted(current)
+            self.upsert_ledger(changed if touched is None else changed.union(touched).distinct())
         current.write.mode("overwrite").parquet(self.counted_path)
 
     def upsert_ledger(self, changed: DataFrame) -> None:
@@ -189,7 +190,7 @@ class StreamingReports:
         that its bucket is rewritten even when nothing else is in it; readers
         do not see such awards.
         """
-        parts = self.spark.read.parquet(self.ledger_parts.path)
+        parts = self.ledger_parts.log.read()
         touched = parts.join(broadcast_if_small(changed), "delivery_id", "left_semi").select(AWARD).distinct()
         touched = touched.withColumn("_bucket", _bucket())
         keys = touched.select(F.col(AWARD).alias("_a"))
@@ -205,10 +206,7 @@ class StreamingReports:
             kept = old.join(broadcast_if_small(buckets), "_bucket", "left_semi")
             kept = kept.join(keys, kept[AWARD].eqNullSafe(F.col("_a")), "left_anti")
             merged = fresh.unionByName(kept.select(*fresh.columns))
-        merged = checkpointed(merged)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(
-            self.ledger_path
-        )
+        overwrite_partitions(checkpointed(merged), self.ledger_path, "_bucket")
 
     def series(self) -> DataFrame:
         return self.spark.read.parquet(self.series_path)

@@ -85,6 +85,25 @@ def test_results_follow_the_delivery_log(spark, sf0001, emptied):
         assert spark_rows(handler.ledger().select(*LEDGER_COLS)) == spark_rows(ledger.award_ledger(cur).select(*LEDGER_COLS))
 
 
+@pytest.mark.parametrize("product", ["series"])
+def test_files_do_not_multiply_with_deliveries(spark, product):
+    # Made-up rows: each of 60 deliveries brings 10, spread over all tasks.
+    rows = spark.sql(
+        "select id % 60 delivery_id, id row_seq, concat('A', id) award_id_fain, date'2023-01-01' action_date, 2023 fiscal_year,"
+        " 'f' source_file, 5.00BD federal_action_obligation, 1.00BD total_outlayed_amount_for_overall_award from range(0, 600, 1, 4)"
+    )
+    log = spark.sql(
+        "select id delivery_id, concat('R', id) extract_request, 2023 fiscal_year, 'prime_transactions' download_type,"
+        " 'finished' status, timestamp_ntz'2023-01-01 00:00:00' received_at from range(60)"
+    )
+    state = new_table_dir(spark, "test_files")
+    handler = StreamingReports(spark, state, log, (product,))
+    handler.on_batch(rows, 0)
+    assert len(spark.read.parquet(f"{state}/rows").inputFiles()) < 60
+    result = {"ledger": handler.ledger, "series": handler.series, "totals": handler.summary}[product]()
+    assert result.count() == (600 if product == "ledger" else 1)
+
+
 def test_award_alone_in_its_bucket_is_deleted(spark):
     # Made-up deliveries: the second replaces the only award by nothing.
     log = spark.createDataFrame(
