@@ -85,7 +85,7 @@ def test_results_follow_the_delivery_log(spark, sf0001, emptied):
         assert spark_rows(handler.ledger().select(*LEDGER_COLS)) == spark_rows(ledger.award_ledger(cur).select(*LEDGER_COLS))
 
 
-@pytest.mark.parametrize("product", ["ledger", "series"])
+@pytest.mark.parametrize("product", ["ledger", "series", "totals"])
 def test_files_do_not_multiply_with_deliveries(spark, product):
     # Made-up rows: each of 60 deliveries brings 10, spread over all tasks.
     rows = spark.sql(
