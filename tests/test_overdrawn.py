@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundflow.plans.reference import reference_sql
 from fundflow.sources.storage import new_table_dir
 from fundflow.sources.tables import current_actions, read_table
-from fundflow.streaming.overdrawn import OverdrawnAwards
+from fundflow.streaming.overdrawn import OverdrawnAwards, changes
 from tests.compare import duck, duck_rows, spark_rows
 
 PAYMENT = "payment_id long, revision int, award_id_fain string, amount decimal(18,2)"
@@ -59,3 +59,11 @@ def test_a_batch_that_runs_again_counts_once(spark):
     for number in (0, 0, 1, 1):
         handler.on_batch(batches[number], number)
     assert [float(r["paid"]) for r in spark.read.parquet(handler.alerts_path).collect()] == [5]
+
+
+def test_changes_of_all_payments_come_from_one_aggregation(spark):
+    # Made-up revisions: payment 1 moves from a to b in batch 1, payment 2 gets an older one, payment 3 is new.
+    known = [(1, 1, "a", 5, 0), (1, 2, "b", 7, 1), (2, 3, "a", 4, 0), (2, 1, "c", 9, 1), (3, 1, "c", 1, 1)]
+    found = changes(spark.createDataFrame(known, "payment_id long, revision int, award_id_fain string, cents long, batch long"), 1)
+    assert sorted(tuple(r) for r in found.where("cents is not null").collect()) == [("a", -5), ("b", 7), ("c", 1)]
+    assert "Pandas" not in found._jdf.queryExecution().toString()
