@@ -28,6 +28,14 @@ def test_json_round_trip_keeps_tricky_text(spark):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_packed_sections_are_small_and_read_back(spark):
+    rows = spark.sql("select concat('award ', id % 9) name, id from range(20000)")
+    paths = export_report_json(spark, {"all": rows, "plain": rows}, new_table_dir(spark, "test_packed"), {"source": "test"}, packed=["all"])
+    packed, plain = (spark.read.format("binaryFile").load(paths[s]).selectExpr("sum(length)").first()[0] for s in ("all", "plain"))
+    assert packed * 4 < plain
+    assert spark.read.json(paths["all"]).exceptAll(spark.read.json(paths["plain"])).isEmpty()
+
+
 def test_read_report_json_job_equals_listing(spark, sf001):
     back = jobs.read_report_json(spark, sf001)
     cur = current_actions(spark, sf001, columns=[c.name for c in jobs.LISTING_SCHEMA], load_order=False)
