@@ -1,9 +1,9 @@
 """BPE encoding and decoding: texts to token ids and back, as a byte-level BPE tokenizer file says.
 
 A pair of bytes that stands inside no token of the vocabulary is a certain cut: no merge can
-ever reach across it. Texts are cut at all such pairs first, mostly before each word, and the
-fragments are encoded one by one and joined. Most fragments were met before, so their ids are
-looked up; the merges run for new ones only, and on few bytes at a time.
+ever reach across it. Long texts are cut at such pairs into fragments that are encoded one by one
+and joined, so the merges run on few bytes at a time. Nothing is remembered from text to text:
+memory does not grow with the number of different words.
 
 Ids are kept packed, four bytes each, so that a column of them costs little more than the text.
 """
@@ -18,22 +18,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.tokenizer import PIECES, byte_alphabet
 
 ID = np.dtype("<u4")
-# Bytes of a text that are searched for cuts at once.
-BLOCK = 1 << 20
-# Fragments whose ids are remembered in each process, and their greatest length.
-KNOWN = 300_000
-SHORT = 64
+# Bytes of a text that are encoded at once, if it can be cut there.
+BLOCK = 1 << 16
+# Texts whose results are held at once on their way back to Spark.
+TEXTS = 200
 CONTRACTIONS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
 
 
-class Fragments(dict):
-    """Maps the UTF-8 bytes of a fragment to its packed ids, encoding those not seen lately.
+class Fragments:
+    """Encodes a text fragment by fragment.
 
     A subclass says which ids a fragment has, and a text may be cut between all pairs of
     neighbouring bytes for which ``cuts`` (at 256 times the first plus the second) is true.
@@ -44,27 +43,19 @@ class Fragments(dict):
     def ids_of(self, fragment: str) -> np.ndarray:
         raise NotImplementedError
 
-    def __missing__(self, fragment: bytes) -> bytes:
-        ids = self.ids_of(fragment.decode()).tobytes() if fragment else b""
-        if len(fragment) <= SHORT:
-            if len(self) >= KNOWN:
-                self.clear()
-            self[fragment] = ids
-        return ids
-
     def ordinary(self, data: bytes) -> bytes:
         """The packed ids of text in which no string is special."""
         out, start, size = [], 0, BLOCK
         while start < len(data):
-            block = data[start : start + size]
-            at = (np.flatnonzero(self.cuts[_pairs(block)]) + 1).tolist()
-            if start + size >= len(data):
-                at.append(len(block))
-            elif not at:  # no cut yet: look at a longer block
-                size *= 2
-                continue
-            out.append(b"".join([self[block[i:j]] for i, j in zip([0, *at], at)]))
-            start, size = start + at[-1], BLOCK
+            end = len(data)
+            if start + size < end:
+                at = np.flatnonzero(self.cuts[_pairs(data[start : start + size])])
+                if not len(at):  # no cut yet: look at a longer block
+                    size *= 2
+                    continue
+                end = start + int(at[-1]) + 1
+            out.append(self.ids_of(data[start:end].decode()).tobytes())
+            start, size = end, BLOCK
         return b"".join(out)
 
 
@@ -75,7 +66,6 @@ class Encoder(Fragments):
     """
 
     def __init__(self, definition: str, special: bool = True):
-        super().__init__()
         d = json.loads(definition)
         model, split = d["model"], d["pre_tokenizer"] or {}
         if model["type"] != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or d["normalizer"]:
@@ -154,38 +144,6 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class BpeCodec:
-    """Column functions that encode texts and decode ids by one tokenizer file.
-
-    The file (a few MB) is read here and sent to the executors, which need no copy of it.
-
-    ``encode`` maps text to a binary column of ids, each a little-endian unsigned 32-bit
-    integer. No special tokens are added; their strings inside a text count as that token.
-    ``decode`` maps such a column to text, special tokens included.
-
-    A null or empty text has no ids, and no ids decode to the empty text. Texts of any length
-    are encoded whole.
-    """
-
-    def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
-        with open(tokenizer_file or tokenizer_path(), encoding="utf-8") as f:
-            definition = spark.sparkContext.broadcast(f.read())
-
-        @F.pandas_udf("binary")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = encoder_of(definition.value)
-            for texts in batches:
-                yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
-
-        @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = encoder_of(definition.value)
-            for ids in batches:
-                yield pd.Series([encoder.decode(i) for i in ids], dtype=object)
-
-        self.encode, self.decode = encode, decode
-
-
 def token_number(ids: Column | str) -> Column:
     """How many ids a packed column holds."""
     return F.floor(F.octet_length(ids) / ID.itemsize)
@@ -194,7 +152,22 @@ def token_number(ids: Column | str) -> Column:
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Return ``doc_id, ids, decoded`` for each row: the packed ids of its whole text, and the text they stand for.
 
+    Each id is a little-endian unsigned 32-bit integer. No special tokens are added; their strings
+    inside a text count as that token. A null or empty text has no ids, and no ids decode to the
+    empty text. The tokenizer file (a few MB) is read here and sent to the executors.
+
     Rows may repeat. An empty table gives an empty result. Other columns are not read.
     """
-    codec = BpeCodec(docs.sparkSession, tokenizer_file)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select("doc_id", "ids", codec.decode("ids").alias("decoded"))
+    with open(tokenizer_file or tokenizer_path(), encoding="utf-8") as f:
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    # One function for both ways: with two, each task would keep two processes with a tokenizer of their own.
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_of(definition.value)
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS):
+                ids = [encoder.encode(t) for t in texts.iloc[start : start + TEXTS]]
+                yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+
+    return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.ids", "both.decoded")

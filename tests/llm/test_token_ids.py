@@ -129,3 +129,8 @@ def test_alignment_equals_a_plain_version(spark, library):
 def test_empty_tables(spark):
     assert encode_documents(table(spark, [])).isEmpty()
     assert alignment_report(table(spark, [])).isEmpty()
+
+
+def test_texts_are_encoded_and_decoded_in_one_python_pass(spark):
+    out = encode_documents(table(spark, TEXTS)).selectExpr("doc_id", "sha2(ids, 256)", "octet_length(ids)", "sha2(decoded, 256)")
+    assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
