@@ -1,8 +1,8 @@
 """Cross-tokenizer alignment: which tokens of two tokenizers cover the same bytes, and how often they do.
 
-Both tokenizers read each whole text. Where a token of each ends at the same byte and the next ones
-begin with a space, the text is cut into windows, mostly one word long. A window is known by its
-two runs of token ids alone, so its alignment is worked out once and then looked up.
+Both tokenizers read each whole text. Where a token of each ends at the same byte, a group of linked
+tokens ends. All groups of a text are found at once from the ends of its tokens, so a text full of
+words never seen before costs no more than another.
 
 How many documents link a pair of ids is counted over all documents. Each document's pairs are
 stored for this, and meet their counts afterwards in a join.
@@ -11,7 +11,6 @@ stored for this, and meet their counts afterwards in a join.
 from __future__ import annotations
 
 import functools
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +23,6 @@ from fundflow.llm.bpe_encoding import ID, Fragments, certain_cuts, encoder_of, t
 from fundflow.llm.lookup import looked_up
 from fundflow.sources.storage import stored
 
-# Windows whose alignment is remembered in each process, and the most tokens of each.
-KNOWN = 350_000
-SHORT = 64
 SPACE = 0x20
 PAIR_BITS = 32
 
@@ -35,7 +31,6 @@ class PieceEncoder(Fragments):
     """Encodes texts as a sentence-piece model does that adds a space in front; texts here bring that space."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.tokens = [
@@ -50,45 +45,6 @@ class PieceEncoder(Fragments):
         return np.array(self.model.encode(fragment[1:]) or [self.space], ID)
 
 
-class Windows(dict):
-    """Maps the packed ids of a window, of one tokenizer and then the other, to ``groups, written, packed pairs``."""
-
-    def __init__(self, a_sizes: list[int], b_sizes: list[int]):
-        super().__init__()
-        self.a_sizes, self.b_sizes = a_sizes, b_sizes
-        self.names = [str(i) for i in range(max(len(a_sizes), len(b_sizes)))]
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> tuple[int, str, bytes]:
-        a, b = (memoryview(k).cast("I").tolist() for k in key)
-        a_sizes, b_sizes, names = self.a_sizes, self.b_sizes, self.names
-        written, pairs, i, j = [], [], 0, 0
-        while i < len(a):
-            x, y = a[i], b[j]
-            ahead = a_sizes[x] - b_sizes[y]
-            if not ahead:
-                written.append(names[x] + "|" + names[y])
-                pairs.append(x << PAIR_BITS | y)
-                i, j = i + 1, j + 1
-                continue
-            k, m = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead += a_sizes[a[k]]
-                    k += 1
-                else:
-                    ahead -= b_sizes[b[m]]
-                    m += 1
-            written.append(",".join([names[x] for x in a[i:k]]) + "|" + ",".join([names[y] for y in b[j:m]]))
-            pairs += [x << PAIR_BITS | y for x in a[i:k] for y in b[j:m]]
-            i, j = k, m
-        found = len(written), ";".join(written), array("q", pairs).tobytes()
-        if len(a) + len(b) <= SHORT:
-            if len(self) >= KNOWN:
-                self.clear()
-            self[key] = found
-        return found
-
-
 class Aligner:
     """Aligns the tokens of a byte-level BPE tokenizer (a) with those of a sentence-piece model (b)."""
 
@@ -96,8 +52,9 @@ class Aligner:
         self.a, self.b = encoder_of(definition, special=False), PieceEncoder(model)
         tokens = self.a.tokens, self.b.tokens
         self.sizes = [np.array([len(t) for t in side], np.int64) for side in tokens]
-        self.spaced = [np.array([t[:1] == b" " for t in side]) for side in tokens]
-        self.windows = Windows(*[s.tolist() for s in self.sizes])
+        # Each id as written before another of its side, at the end of a's part of a group and of b's.
+        self.ids = max(map(len, tokens))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
 
     def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """``n_a, n_b, n_groups, groups, pairs, times`` of one text; a pair is the first id above 32 bits of the other."""
@@ -105,21 +62,30 @@ class Aligner:
         if not text:
             return nothing
         whole = (" " + text).encode()
-        a_packed, b_packed = self.a.ordinary(whole), self.b.ordinary(whole)
-        a, b = (np.frombuffer(x, ID) for x in (a_packed, b_packed))
+        a, b = (np.frombuffer(side.ordinary(whole), ID).astype(np.int64) for side in (self.a, self.b))
         if b"".join(map(self.b.tokens.__getitem__, b.tolist())) != whole:  # the first always gives back its bytes
             return nothing
 
-        # Shared ends before tokens that both begin with a space.
-        a_ends, b_ends = self.sizes[0][a].cumsum()[:-1], self.sizes[1][b].cumsum()[:-1]
-        i = np.flatnonzero(self.spaced[0][a[1:]])
-        j = np.searchsorted(b_ends, a_ends[i])
-        i, j = i[j < len(b_ends)], j[j < len(b_ends)]
-        anchor = (b_ends[j] == a_ends[i]) & self.spaced[1][b[j + 1]]
-        i, j = ([0, *((x[anchor] + 1) * ID.itemsize).tolist(), len(y)] for x, y in ((i, a_packed), (j, b_packed)))
-        found = [self.windows[a_packed[p:q], b_packed[r:s]] for p, q, r, s in zip(i, i[1:], j, j[1:])]
-        pairs, times = np.unique(np.frombuffer(b"".join([f[2] for f in found]), np.int64), return_counts=True)
-        return len(a), len(b), sum(f[0] for f in found), ";".join([f[1] for f in found]), pairs, times.astype(np.int32)
+        # How many tokens of each side there are up to the end of every group, and within it.
+        a_ends, b_ends = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        at = np.searchsorted(b_ends, a_ends)
+        shared = b_ends[at] == a_ends
+        a_upto, b_upto = np.flatnonzero(shared) + 1, at[shared] + 1
+        a_size, b_size = np.diff(a_upto, prepend=0), np.diff(b_upto, prepend=0)
+
+        # Each token of a meets all tokens of b in its group.
+        partners, first = np.repeat(b_size, a_size), np.repeat(b_upto - b_size, a_size)
+        before = partners.cumsum() - partners
+        met = np.arange(partners.sum()) + np.repeat(first - before, partners)
+        pairs, times = np.unique(np.repeat(a << PAIR_BITS, partners) | b[met], return_counts=True)
+
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + first] = a + self.ids * shared
+        b_last = np.zeros(len(b), np.int64)
+        b_last[b_upto - 1] = 2
+        written[np.arange(len(b)) + np.repeat(a_upto, b_size)] = b + self.ids * b_last
+        groups = "".join(map(self.written.__getitem__, written.tolist()))[:-1]
+        return len(a), len(b), len(a_upto), groups, pairs, times.astype(np.int32)
 
 
 @functools.lru_cache(1)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from fundflow.llm.alignment import alignment_report
+from fundflow.llm.alignment import Aligner, alignment_report
 from fundflow.llm.bpe_encoding import BLOCK, Encoder, encode_documents
 from fundflow.llm.tokenizer import byte_alphabet
 
@@ -134,3 +135,21 @@ def test_empty_tables(spark):
 def test_texts_are_encoded_and_decoded_in_one_python_pass(spark):
     out = encode_documents(table(spark, TEXTS)).selectExpr("doc_id", "sha2(ids, 256)", "octet_length(ids)", "sha2(decoded, 256)")
     assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_new_words_are_aligned_as_fast_as_known_ones():
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as f, open(path("piece_bpe_32k.model"), "rb") as m:
+        aligner = Aligner(f.read(), m.read())
+    rng = random.Random(5)
+
+    def seconds(texts: list[str]) -> float:
+        start = time.process_time()
+        for text in texts:
+            aligner.align(text)
+        return time.process_time() - start
+
+    # Made-up words; the first texts come again and again, the others only once.
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(400)) for _ in range(200)]
+    known = min(seconds(texts[:50]) for _ in range(4))
+    new = min(seconds(texts[i : i + 50]) for i in (50, 100, 150))
+    assert new < 2.5 * known
