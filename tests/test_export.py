@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundflow.operators import ledger, profile
 from fundflow.plans import jobs
 from fundflow.sources.storage import export_report_json, new_table_dir, read_report_json
-from fundflow.sources.tables import current_actions, read_table
+from fundflow.sources.tables import current_actions, dedupe_stored_copies, read_table
 from tests.compare import spark_rows
 
 
@@ -78,6 +78,26 @@ def test_report_bundle_writes_every_section(spark, sf0001):
     assert spark_rows(jobs.exported_ledger(spark, written["transactions"])) == spark_rows(jobs._ledger(spark, sf0001))
 
 
+def test_rows_of_an_award_are_kept_together(spark):
+    # Made-up rows, each stored twice: half are of one award, the others of 100 more.
+    rows = spark.sql(
+        "select id % 4 delivery_id, id row_seq, if(id % 2 = 0, 'all', concat('A', id % 200)) award_id_fain"
+        " from range(0, 20000, 1, 8), (select explode(array(1, 2)) copy)"
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        once = dedupe_stored_copies(rows, ["award_id_fain"], near="award_id_fain")
+        assert once.count() == 20000
+        places = once.select("award_id_fain", F.spark_partition_id().alias("p")).distinct().groupBy("award_id_fain").agg(F.count("*").alias("n")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    n = {r.award_id_fain: r.n for r in places}
+    assert n.pop("all") > 2
+    assert sum(n.values()) < 100 + 8
+
+
 def test_delivery_without_rows_empties_its_year(spark, emptied):
     cur = current_actions(spark, emptied, load_order=False)
     stored = jobs.write_year_partition(spark, emptied)
