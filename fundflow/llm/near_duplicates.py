@@ -11,8 +11,9 @@ In the first round all buckets draw from one order of the classes, so that the m
 of a large group agree on whom to compare with, and its members meet few others. Buckets whose
 members are all connected are then done. Those too large for one task go on, each with lots of
 its own, until a whole such round finds no further link. Whatever is still unconnected then is
-compared in full: each open bucket is cut into parts, and each pair of parts is a task of its
-own. It compares sketches as wide as the sets are large first, and reads the sets of those members
+compared in full. Open buckets around the same large group have most members in common and are
+put together first, so that a member is sent once and not once a bucket. Each is then cut into
+parts, and each pair of parts is a task of its own. It compares sketches as wide as the sets are large first, and reads the sets of those members
 only that may have a link.
 """
 
@@ -35,6 +36,8 @@ PERCENT = 75
 # Shingles in a part of a bucket; a member counts as so many more than it has.
 PART = 1 << 22
 MEMBER = 1 << 10
+# Buckets are put together if that takes at most so many times the comparisons.
+MORE_WORK = 2
 # Texts that are read into shingles at once.
 TEXTS = 500
 
@@ -125,28 +128,48 @@ def may_link(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> tuple[np.
     return found
 
 
-def remaining_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all groups with near members in a common bucket.
+def open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets to compare in full: ``main, key, member, n, group, volume, rest``.
 
-    ``members`` are ``key, member, n, group``. Members of a bucket's largest group are not compared
-    with each other, and of buckets with the same members one is enough. Pairs that are alone in
-    their bucket must have been compared before.
+    ``main`` is the largest group of a bucket, whose members need not be compared with each other;
+    ``volume`` is the size of the whole bucket and ``rest`` that of its other groups. Of buckets with
+    the same members there is one. Those with the same largest group become one, without a key,
+    unless they have too few members in common. Pairs that are alone in their bucket are left out.
     """
+    size = F.col("n") + MEMBER
     groups = members.groupBy("key", "group").agg(
         F.count("*").alias("members"),
-        F.sum(F.col("n") + MEMBER).alias("volume"),
+        F.sum(size).alias("volume"),
         *[F.sum(F.xxhash64("member", F.lit(i)) % (1 << 40)).alias(f"digest{i}") for i in range(2)],
     )
     sums = [F.sum(c).alias(c) for c in ("members", "volume", "digest0", "digest1")]
     buckets = groups.groupBy("key").agg(*sums, F.max(F.struct("volume", "group")).alias("main"))
     buckets = buckets.where("members > 2 and volume > main.volume").dropDuplicates(["volume", "digest0", "digest1"])
-    parts = [F.ceil(v / PART).cast("int") for v in (F.col("volume") - F.col("main.volume"), F.col("volume"))]
-    buckets = stored(buckets.select("key", F.col("main.group").alias("main"), parts[0].alias("rows"), parts[1].alias("columns")), "open_buckets")
+    buckets = buckets.select("key", F.col("main.group").alias("main"), "volume", (F.col("volume") - F.col("main.volume")).alias("rest"))
+    buckets = stored(buckets, "open_buckets")
+
+    work = F.col("volume").cast("double") * F.col("rest")
+    whole = stored(members.join(buckets, "key").select("main", "member", "n", "group").distinct(), "open_buckets")
+    joint = whole.groupBy("main").agg(F.sum(size).alias("volume"), F.sum(F.when(F.col("group") != F.col("main"), size)).alias("rest"))
+    apart = buckets.groupBy("main").agg(F.sum(work).alias("apart"))
+    joint = stored(joint.join(apart, "main").where(work <= MORE_WORK * F.col("apart")).drop("apart"), "open_buckets")
+
+    columns = ["main", "key", "member", "n", "group", "volume", "rest"]
+    single = members.join(buckets.join(joint, "main", "left_anti"), "key")
+    return whole.join(joint, "main").withColumn("key", F.lit(None).cast("long")).select(*columns).union(single.select(*columns))
+
 
-    dealt = members.join(buckets, "key")
+def remaining_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all groups with near members in a common bucket.
+
+    ``members`` are ``key, member, n, group``. Pairs that are alone in their bucket must have been
+    compared before.
+    """
+    parts = {"rows": F.ceil(F.col("rest") / PART).cast("int"), "columns": F.ceil(F.col("volume") / PART).cast("int")}
+    dealt = open_buckets(members).withColumns(parts)
     place = {x: F.pmod(F.xxhash64("member"), F.col(x)).cast("int") for x in ("rows", "columns")}
     every = {x: F.explode(F.sequence(F.lit(0), F.col(x) - 1)) for x in ("rows", "columns")}
-    what = ["key", "member", "group", "n"]
+    what = ["main", "key", "member", "group", "n"]
     left = dealt.where("group != main").select(*what, F.lit(True).alias("left"), place["rows"].alias("row"), every["columns"].alias("column"))
     right = dealt.select(*what, F.lit(False).alias("left"), every["rows"].alias("row"), place["columns"].alias("column"))
     tasks = stored(left.union(right), "comparisons")
@@ -169,7 +192,7 @@ def remaining_links(members: DataFrame, texts: DataFrame, percent: int) -> DataF
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(links_between(rows[rows["left"]], rows[~rows["left"]], percent), columns=["a", "b"], dtype="int64")
 
-    task, columns = ["key", "row", "column"], tasks.columns
+    task, columns = ["main", "key", "row", "column"], tasks.columns
     tasks = stored(with_sets(tasks, "sketch", wide_bits).groupBy(*task).applyInPandas(hopeful, tasks.schema), "comparisons")
     return with_sets(tasks, "set", np.ndarray.tobytes).groupBy(*task).applyInPandas(compare, "a long, b long")
 

@@ -92,3 +92,18 @@ def test_large_buckets_are_compared_in_many_tasks(spark, monkeypatch):
     want = components({i: shingle_set(" ".join(t)) for i, t in texts.items()})
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()} == want
     assert want[90] == 3 and want[141] == 20 and want[4] == 4
+
+
+def test_members_of_a_large_group_are_dealt_once(spark):
+    """Made-up buckets: 40 around one group that differ in one member each, and 40 with nothing but a group in common."""
+    rows = [(key, m, 100, 0) for key in range(40) for m in range(200) if m != key]
+    rows += [(key, 1000 + i, 100, 1000 + i) for key in range(40) for i in range(5)]
+    rows += [(100 + key, 10_000 + 50 * key + i, 100, 10_000) for key in range(40) for i in range(50)]
+    rows += [(100 + key, 20_000 + key, 100, 20_000 + key) for key in range(40)]
+    members = spark.createDataFrame(rows, "key long, member long, n long, group long")
+    got = near_duplicates.open_buckets(members).collect()
+    together = [r for r in got if r["main"] == 0]
+    assert sorted(r["member"] for r in together) == [*range(200), *range(1000, 1005)]
+    assert {(r["volume"], r["rest"]) for r in together} == {(205 * 1124, 5 * 1124)}
+    apart = {(r["key"], r["member"], r["n"], r["group"]) for r in got if r["main"] == 10_000}
+    assert apart == {r for r in rows if r[0] >= 100} and len(got) == len(together) + len(apart)
