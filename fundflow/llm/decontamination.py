@@ -21,9 +21,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.text import slices
 from fundflow.sources.storage import new_table_dir
 
 WINDOW = 10
@@ -72,11 +74,11 @@ def index_documents(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
     """``doc_id, version, n_words, terms, positions``: postings of the given words, ordered by word and position."""
     known = docs.sparkSession.sparkContext.broadcast(terms)
 
-    def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = known.value.get
-        for batch in (b.iloc[i : i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, integers = known.value.get, pa.list_(pa.int32())
+        for batch in slices(batches, TEXTS):
             counts, found, places = [], [], []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 words = words_of(text)
                 ids = np.fromiter((number(w, -1) for w in words), np.int32, len(words))
                 at = np.flatnonzero(ids >= 0)
@@ -84,11 +86,13 @@ def index_documents(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
                 counts.append(len(words))
                 found.append(ids[at])
                 places.append(at)
-            yield batch.drop(columns="text").assign(n_words=counts, terms=found, positions=places)
+            columns = {"doc_id": batch["doc_id"], "version": batch["version"], "n_words": pa.array(counts, pa.int64())}
+            columns |= {"terms": pa.array(found, integers), "positions": pa.array(places, integers)}
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     kind = dict(docs.dtypes)["doc_id"]
-    return rows.mapInPandas(
+    return rows.mapInArrow(
         postings, f"doc_id {kind}, version long, n_words long, terms array<int>, positions array<int>"
     )
 

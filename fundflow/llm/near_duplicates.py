@@ -24,11 +24,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fundflow.llm.shingles import BITS, folded, level_keys, parity_bits, shingles, similar, wide_bits
+from fundflow.llm.text import slices
 from fundflow.operators.graph import connected_components
 from fundflow.sources.storage import broadcast_if_small, stored
 
@@ -45,25 +46,22 @@ TEXTS = 500
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n, set1, set2, bits, keys`` of each text: its shingles' number, digest and sketches."""
 
-    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (b.iloc[i : i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
-            sets = [shingles(t) for t in batch["text"]]
-            yield batch[["doc_id"]].assign(
-                n=[len(s) for s in sets],
-                set1=[int(s.sum().view("int64")) if len(s) else 0 for s in sets],
-                set2=[int((s * s).sum().view("int64")) if len(s) else 0 for s in sets],
-                bits=[parity_bits(s) for s in sets],
-                keys=[level_keys(s) for s in sets],
-            )
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
+        for batch in slices(batches, TEXTS):
+            sets = [shingles(t) for t in batch["text"].to_pylist()]
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n": pa.array([len(s) for s in sets], pa.int64()),
+                "set1": pa.array([int(s.sum().view("int64")) if len(s) else 0 for s in sets], pa.int64()),
+                "set2": pa.array([int((s * s).sum().view("int64")) if len(s) else 0 for s in sets], pa.int64()),
+                "bits": pa.array([parity_bits(s) for s in sets], longs),
+                "keys": pa.array([level_keys(s) for s in sets], longs),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n long, set1 long, set2 long, bits array<long>, keys array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sketched, schema)
-
-
-@F.pandas_udf(T.BooleanType())
-def _alike(a: pd.Series, b: pd.Series, percent: pd.Series) -> pd.Series:
-    known = functools.lru_cache(256)(shingles)
-    return pd.Series([similar(known(x), known(y), p) for x, y, p in zip(a, b, percent, strict=True)], dtype="bool")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketched, schema)
 
 
 def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -82,7 +80,15 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent
     read = met.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return read.where(_alike("text_a", "text_b", F.lit(percent))).select("a", "b")
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, TEXTS):
+            known = functools.lru_cache(256)(shingles)
+            texts = zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), strict=True)
+            near = pa.array([similar(known(x), known(y), percent) for x, y in texts], pa.bool_())
+            yield batch.select(["a", "b"]).filter(near)
+
+    return read.select("a", "b", "text_a", "text_b").mapInArrow(alike, "a long, b long")
 
 
 def links_between(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +30,10 @@ def wide_hash(c: Column) -> list[Column]:
 def in_held_out_fold(doc_id: Column, folds: int = 5) -> Column:
     """True for the documents whose labels no model may learn from."""
     return F.crc32(doc_id.cast("string")) % folds == 0
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that few texts at once become Python strings."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
